@@ -29,7 +29,7 @@ from panelcast.sources import sinks
 
 # Per-city lagged forests.  The project grew 751 to 840 trees of depth 65-76
 # on two cities; these settings keep one fit per city cheap on many cities.
-LAGGED_FOREST = forest.ForestParams(num_trees=60, max_depth=12, max_features="onethird", min_samples_leaf=3, seed=11)
+LAGGED_FOREST = forest.ForestParams(num_trees=40, max_depth=8, max_features="onethird", min_samples_leaf=3, seed=11)
 
 # Seasonal absolute-error forests (the project's shallow preset is 200 trees of depth 6).
 SEASONAL_FOREST = forest.ForestParams(num_trees=100, max_depth=6, max_features="all", seed=5)
@@ -41,8 +41,8 @@ DEEP_PRESET = forest.ForestParams(
 )
 
 # Pooled forests: 200 trees for the comparison, 300 for the pooled forecast.
-COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=10, max_features="onethird", seed=3)
-POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=12, max_features="onethird", seed=3)
+COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=8, max_features="onethird", seed=3)
+POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=8, max_features="onethird", seed=3)
 
 
 def _zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -192,7 +192,7 @@ def pooled_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """One pooled forest with city indicators; every clean scoring week forecast, rounded."""
     out_dir = out_dir or run_dir(spark, "pooled_forecast")
     table = stable(tables.pooled_training_table(spark, data_dir))
-    model = pooled_forest_pipeline(POOLED_FOREST).fit(table)
+    model = pooled_forest_pipeline(POOLED_FOREST).fit(table.repartition(spark.sparkContext.defaultParallelism))
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     means = table.agg(*[F.avg(c).alias(c) for c in POOLED_PREDICTORS])
     scoring = impute_with(inputs.clean_scoring(spark, data_dir), means, POOLED_PREDICTORS)
