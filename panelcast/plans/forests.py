@@ -23,7 +23,7 @@ from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_with
 from panelcast.operators.joins import fill_template
 from panelcast.plans import inputs, tables
-from panelcast.plans.linear_models import N_FOLDS, linear, summarise_folds
+from panelcast.plans.linear_models import N_FOLDS, summarise_folds
 from panelcast.session import run_dir, stable
 from panelcast.sources import sinks
 
@@ -239,11 +239,9 @@ def _mean_fold_errors(table: DataFrame) -> DataFrame:
 
 
 def _linear_rows(table: DataFrame, kind: str):
-    from panelcast.plans.linear_models import _fit, fold_errors
+    from panelcast.plans.linear_models import linear_report
 
-    b0, beta = _fit(kind, linear.collect_moments(table, POOLED_PREDICTORS, TARGET))
-    train = _train_errors(table, linear.linear_expression(POOLED_PREDICTORS, b0, beta))
-    return summarise_folds(train, fold_errors(table, kind))
+    return linear_report(table, kind, with_rmse=True)
 
 
 def forest_feature_table(model, spark: SparkSession) -> DataFrame:

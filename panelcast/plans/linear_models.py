@@ -94,16 +94,14 @@ def _fit(kind: str, m: linear.Moments):
     return linear.solve_lasso(m, LASSO_ALPHA)
 
 
-def fold_errors(table: DataFrame, kind: str, features=POOLED_PREDICTORS) -> DataFrame:
+def fold_errors(table: DataFrame, kind: str, features=POOLED_PREDICTORS, per_fold: dict | None = None) -> DataFrame:
     """Per fold: rows on each side and MAE of a model fitted on the other folds.
 
     One grouped aggregation yields every fold's moments; each training set's
     moments are the total minus its fold's.
     """
-    per_fold = linear.collect_moments(table, features, TARGET, group="fold")
-    total = None
-    for m in per_fold.values():
-        total = m if total is None else _add(total, m)
+    per_fold = per_fold or linear.collect_moments(table, features, TARGET, group="fold")
+    total = _total(per_fold)
     models = {f: _fit(kind, total - m) for f, m in per_fold.items()}
     pred = linear.by_group_expression("fold", models, features)
     n_total = int(total.n)
@@ -115,6 +113,13 @@ def fold_errors(table: DataFrame, kind: str, features=POOLED_PREDICTORS) -> Data
     )
 
 
+def _total(per_fold: dict) -> linear.Moments:
+    total = None
+    for m in per_fold.values():
+        total = m if total is None else _add(total, m)
+    return total
+
+
 def _add(a: linear.Moments, b: linear.Moments) -> linear.Moments:
     return linear.Moments(a.n + b.n, a.sx + b.sx, a.sy + b.sy, a.sxx + b.sxx, a.sxy + b.sxy, a.syy + b.syy, a.x_shift, a.y_shift)
 
@@ -136,12 +141,15 @@ def summarise_folds(train_mae: DataFrame, folds: DataFrame) -> DataFrame:
     return train_mae.crossJoin(summary)
 
 
-def linear_report(table: DataFrame, kind: str) -> DataFrame:
-    m = linear.collect_moments(table, POOLED_PREDICTORS, TARGET)
-    b0, beta = _fit(kind, m)
-    pred = linear.linear_expression(POOLED_PREDICTORS, b0, beta)
-    train = table.agg(F.avg(F.abs(F.col(TARGET) - pred)).alias("train_mae"))
-    return summarise_folds(train, fold_errors(table, kind))
+def linear_report(table: DataFrame, kind: str, with_rmse: bool = False) -> DataFrame:
+    """Training errors and CV summary; the full fit reuses the per-fold moments."""
+    per_fold = linear.collect_moments(table, POOLED_PREDICTORS, TARGET, group="fold")
+    b0, beta = _fit(kind, _total(per_fold))
+    err = F.col(TARGET) - linear.linear_expression(POOLED_PREDICTORS, b0, beta)
+    aggs = [F.avg(F.abs(err)).alias("train_mae")]
+    if with_rmse:
+        aggs.append(F.sqrt(F.avg(err * err)).alias("train_rmse"))
+    return summarise_folds(table.agg(*aggs), fold_errors(table, kind, per_fold=per_fold))
 
 
 def ols_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,20 +218,33 @@ def lag1_linear_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city, measurement and lag 0..4: Pearson correlation with weekly cases."""
+    """Per city, measurement and lag 0..4: Pearson correlation with weekly cases.
+
+    Rows are reshaped to (city, measurement, lag, x, y) so one small set of
+    aggregates runs per group instead of 95 wide ones per city.
+    """
     rows = tables.lagged_feature_set(spark, data_dir)
-    y = F.col(TARGET).cast("double")
-    stats = []
-    for m in LAGGED:
-        for lag in range(0, 5):
-            c = m if lag == 0 else lag_name(m, lag)
-            both = F.col(c).isNotNull() & y.isNotNull()
-            xv, yv = F.when(both, F.col(c)), F.when(both, y)
-            n = F.count_if(both)
-            corr = F.when((n >= 2) & (F.var_pop(xv) > 0) & (F.var_pop(yv) > 0), F.corr(xv, yv))
-            stats.append(F.struct(F.lit(m).alias("measurement"), F.lit(lag).alias("lag"), n.alias("n"), corr.alias("correlation")))
-    wide = rows.groupBy("city").agg(F.array(*stats).alias("_s"))
-    return wide.select("city", F.inline("_s"))
+    pairs = [
+        F.struct(F.lit(m).alias("measurement"), F.lit(lag).alias("lag"), F.col(m if lag == 0 else lag_name(m, lag)).alias("x"))
+        for m in LAGGED
+        for lag in range(0, 5)
+    ]
+    long = rows.select("city", F.col(TARGET).cast("double").alias("y"), F.inline(F.array(*pairs)))
+    both = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = both.groupBy("city", "measurement", "lag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.var_pop("x").alias("_vx"),
+        F.var_pop("y").alias("_vy"),
+        F.corr("x", "y").alias("_r"),
+    )
+    grid = rows.select("city").distinct().crossJoin(
+        F.broadcast(spark.createDataFrame([(m, lag) for m in LAGGED for lag in range(5)], "measurement string, lag int"))
+    )
+    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return grid.join(stats, ["city", "measurement", "lag"], "left").select(
+        "city", "measurement", F.col("lag").cast("int").alias("lag"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.when(ok, F.col("_r")).alias("correlation"),
+    )
 
 
 # ---------------------------------------------------------------- per-city OLS on seasonal features
