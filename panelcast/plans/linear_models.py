@@ -9,6 +9,8 @@ cities cost one aggregation and no driver loop.
 
 from __future__ import annotations
 
+import sys
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -249,14 +251,13 @@ def lag_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-city OLS on seasonal features
 
-def _solve_city_group(features: list[str], x_shift, y_shift):
-    p = len(features)
-
+def _city_least_squares(features: list[str], target: str):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0].to_dict()
-        m = linear.moments_from_row(row, p, x_shift, y_shift)
-        b0, beta = linear.solve_ols(m, min_norm=True)
-        out = {"city": [row["city"]], "_b0": [float(b0)]}
+        x = pdf[features].to_numpy(dtype=float)
+        y = pdf[target].to_numpy(dtype=float)
+        mx, my = x.mean(axis=0), y.mean()
+        beta = np.linalg.lstsq(x - mx, y - my, rcond=None)[0]
+        out = {"city": [pdf["city"].iloc[0]], "_b0": [float(my - mx @ beta)]}
         out.update({f"_b_{f}": [float(b)] for f, b in zip(features, beta)})
         return pd.DataFrame(out)
 
@@ -264,15 +265,20 @@ def _solve_city_group(features: list[str], x_shift, y_shift):
 
 
 def per_city_ols(train: DataFrame, features: list[str], target: str = TARGET) -> DataFrame:
-    """Per city least squares (minimum-norm when singular): city, _b0 and _b_<feature>."""
-    ship_by_value(linear)
-    x_shift, y_shift = linear.shifts(train, features, target)
-    moments = train.groupBy("city").agg(*linear.moment_columns(features, target, x_shift, y_shift))
+    """Per city least squares with intercept: city, _b0 and _b_<feature>.
+
+    Each city's rows (bounded by the calendar, at most a few thousand weeks)
+    are solved in one pandas task with an SVD least-squares solve on centred
+    predictors, which stays accurate when two readings are almost collinear
+    and gives the minimum-norm solution when they are exactly collinear.
+    """
     schema = T.StructType(
         [T.StructField("city", T.StringType()), T.StructField("_b0", T.DoubleType())]
         + [T.StructField(f"_b_{f}", T.DoubleType()) for f in features]
     )
-    return moments.groupBy("city").applyInPandas(_solve_city_group(features, x_shift, y_shift), schema)
+    ship_by_value(sys.modules[__name__])
+    rows = train.select("city", *[F.col(f).cast("double") for f in features], F.col(target).cast("double"))
+    return rows.groupBy("city").applyInPandas(_city_least_squares(features, target), schema)
 
 
 def per_city_prediction(features: list[str]):
