@@ -30,12 +30,14 @@ from panelcast.functions.columns import (
 from panelcast.functions.numeric import quarter_flags
 from panelcast.operators.imputation import impute_mean_by, impute_mean_global
 from panelcast.operators.windows import (
+    add_trailing_stats,
     forward_fill,
     lag_columns,
     last_rows,
-    rolling_mean,
-    rolling_std,
+    mean_of,
+    running,
     series_window,
+    std_of,
 )
 
 
@@ -44,20 +46,35 @@ def add_lags_and_trim(df: DataFrame, n_lags: int = N_LAGS, keep=None) -> DataFra
 
     ``keep``, when given, is a boolean column selecting the rows to keep
     instead of the positional trim (used when history rows were prepended).
+    ``_pos`` is the row's 1-based position among the kept rows of its series.
     """
     w = series_window()
-    lagged = df.select("*", *lag_columns(LAGGED, n_lags, lag_name), F.row_number().over(w).alias("_rn"))
-    cond = F.col("_rn") > n_lags if keep is None else keep
-    return lagged.where(cond).drop("_rn")
+    kept = (F.col("_rn") > n_lags) if keep is None else keep
+    lagged = df.select(
+        "*",
+        *lag_columns(LAGGED, n_lags, lag_name),
+        F.row_number().over(w).alias("_rn"),
+        *([] if keep is None else [F.sum(keep.cast("int")).over(running()).alias("_kept_so_far")]),
+    )
+    pos = (F.col("_rn") - n_lags) if keep is None else F.col("_kept_so_far")
+    out = lagged.where(kept).withColumn("_pos", pos).drop("_rn")
+    return out.drop("_kept_so_far") if keep is not None else out
 
 
 def add_rolling(df: DataFrame, n: int = 3) -> DataFrame:
-    """Trailing n-row mean and sample std of the lagged measurements."""
-    return df.select(
-        "*",
-        *[rolling_mean(c, n).alias(rolling_mean_name(c)) for c in LAGGED],
-        *[rolling_std(c, n).alias(rolling_std_name(c)) for c in LAGGED],
-    )
+    """Trailing n-row mean and sample std of the lagged measurements, over the kept rows.
+
+    After the trim, a kept row's previous kept rows are its lag columns, so
+    the statistics are arithmetic on existing columns; the first n-1 kept
+    rows of a series get null.
+    """
+    stats = []
+    for c in LAGGED:
+        values = [F.col(lag_name(c, k)) for k in range(n - 1, 0, -1)] + [F.col(c)]
+        full = F.col("_pos") >= n
+        stats.append(F.when(full, mean_of(values)).alias(rolling_mean_name(c)))
+        stats.append(F.when(full, std_of(values)).alias(rolling_std_name(c)))
+    return df.select("*", *stats).drop("_pos")
 
 
 def lagged_feature_columns() -> list[str]:
@@ -103,12 +120,8 @@ def scoring_lagged_features(prepended: DataFrame) -> DataFrame:
 
 def seasonal_feature_set(clean_features: DataFrame) -> DataFrame:
     """The ten seasonal features of each city-week, keyed and dated."""
-    averaged = clean_features.select(
-        *KEY,
-        "week_start_date",
-        *SEASONAL_READINGS,
-        *[rolling_mean(c, 5).alias(f"{c}_mv_avg") for c in SEASONAL_AVERAGED],
-    )
+    base = clean_features.select(*KEY, "week_start_date", *SEASONAL_READINGS)
+    averaged = add_trailing_stats(base, SEASONAL_AVERAGED, 5, lambda c: f"{c}_mv_avg")
     value_cols = SEASONAL_READINGS + [f"{c}_mv_avg" for c in SEASONAL_AVERAGED]
     filled = impute_mean_global(forward_fill(averaged, value_cols), value_cols)
     return filled.select(*KEY, "week_start_date", *value_cols, *quarter_flags(F.col("week_start_date")))

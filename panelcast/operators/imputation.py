@@ -35,7 +35,12 @@ def impute_mean_global(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def impute_mean_by(df: DataFrame, columns: list[str], series: str = "city") -> DataFrame:
-    """Fill nulls with the column's mean within the same series (window, no join)."""
+    """Fill nulls with the column's mean within the same series.
+
+    A whole-series window: the mean is computed once per series and reused
+    for its rows, the input is not read twice, and rows already partitioned
+    by series from earlier windows are not shuffled again.
+    """
     w = Window.partitionBy(series)
     filled = {c: F.coalesce(F.col(c), F.avg(c).over(w)) for c in columns}
     return df.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])

@@ -71,16 +71,48 @@ def lag_columns(
     return [F.lag(c, k).over(w).alias(name(c, k)) for c in columns for k in range(1, n_lags + 1)]
 
 
-def rolling_mean(c: str, n: int, series: str = "city", order: str = "week_start_date") -> Column:
-    """Trailing n-row mean, null unless all n rows exist and are non-null."""
-    w = trailing(n, series, order)
-    return F.when(F.count(c).over(w) == n, F.avg(c).over(w))
-
+def mean_of(values: list[Column]) -> Column:
+    """Mean of n columns; null when any is null."""
+    total = values[0]
+    for v in values[1:]:
+        total = total + v
+    return total / F.lit(float(len(values)))
+
+
+def std_of(values: list[Column]) -> Column:
+    """Sample standard deviation (divisor n-1) of n columns; null when any is null."""
+    m = mean_of(values)
+    sq = None
+    for v in values:
+        d = (v - m) * (v - m)
+        sq = d if sq is None else sq + d
+    return F.sqrt(sq / F.lit(float(len(values) - 1)))
+
+
+def add_trailing_stats(
+    df: DataFrame,
+    columns: list[str],
+    n: int,
+    mean_name,
+    std_name=None,
+    series: str = "city",
+    order: str = "week_start_date",
+) -> DataFrame:
+    """Add trailing n-row means (and sample stds) of columns, null unless all n values exist.
 
-def rolling_std(c: str, n: int, series: str = "city", order: str = "week_start_date") -> Column:
-    """Trailing n-row sample standard deviation, with the same null rule."""
-    w = trailing(n, series, order)
-    return F.when(F.count(c).over(w) == n, F.stddev_samp(c).over(w))
+    The n-1 previous values are taken once with cheap offset windows; the
+    statistics are then code-generated arithmetic on those columns.  A missing
+    row or value makes the arithmetic null, which is exactly the rule.
+    """
+    w = series_window(series, order)
+    lagged = df.select("*", *[F.lag(c, k).over(w).alias(f"_prev{k}_{c}") for c in columns for k in range(1, n)])
+    stats = []
+    for c in columns:
+        values = [F.col(f"_prev{k}_{c}") for k in range(n - 1, 0, -1)] + [F.col(c)]
+        stats.append(mean_of(values).alias(mean_name(c)))
+        if std_name is not None:
+            stats.append(std_of(values).alias(std_name(c)))
+    return lagged.select(*df.columns, *stats)
 
 
 def cumulative_moving_average(c: str, n: int, series: str = "city", order: str = "week_start_date") -> Column:

@@ -106,21 +106,21 @@ def forward_fill_across_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_std_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing three-row mean and sample std of 19 measurements per city."""
-    clean = inputs.clean_weather(spark, data_dir)
-    return clean.select(
+    clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date", *LAGGED)
+    stats = win.add_trailing_stats(clean, LAGGED, 3, rolling_mean_name, rolling_std_name)
+    return stats.select(
         *KEY,
         "week_start_date",
-        *[win.rolling_mean(c, 3).alias(rolling_mean_name(c)) for c in LAGGED],
-        *[win.rolling_std(c, 3).alias(rolling_std_name(c)) for c in LAGGED],
+        *[rolling_mean_name(c) for c in LAGGED],
+        *[rolling_std_name(c) for c in LAGGED],
     )
 
 
 def moving_average_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing five-row means of station temperature and rainfall per city."""
-    clean = inputs.clean_weather(spark, data_dir)
-    return clean.select(
-        *KEY, "week_start_date", *[win.rolling_mean(c, 5).alias(f"{c}_mv_avg") for c in SEASONAL_AVERAGED]
-    )
+    clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date", *SEASONAL_AVERAGED)
+    stats = win.add_trailing_stats(clean, SEASONAL_AVERAGED, 5, lambda c: f"{c}_mv_avg")
+    return stats.select(*KEY, "week_start_date", *[f"{c}_mv_avg" for c in SEASONAL_AVERAGED])
 
 
 def cumulative_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:

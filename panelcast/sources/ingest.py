@@ -26,9 +26,12 @@ CLEAN_FEED_COLUMNS = (
 CLEAN_CASE_COLUMNS = ["city", "year", "weekofyear", "total_cases", "reported_at"]
 
 
+WHITESPACE = " \t\n\r\f\u000b"  # space, tab, newline, carriage return, form feed, vertical tab
+
+
 def normalise_city(c: Column) -> Column:
     """Trim white space at both ends and lower-case a reported city code."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.trim(c, F.lit(WHITESPACE)))
 
 
 def feed_reason() -> Column:

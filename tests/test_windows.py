@@ -74,7 +74,7 @@ def test_lag_and_rolling(gaps):
     lagged = gaps.select("city", "t", *win.lag_columns(["x"], 1, lambda c, k: f"{c}_lag_{k}", order="t"))
     close(column(lagged, "x_lag_1", "a"), [N, N, 2, N, 4, 6, 8])
     close(column(lagged, "x_lag_1", "b"), [N, N, 20])
-    rolled = gaps.select("city", "t", win.rolling_mean("x", 3, order="t").alias("m"), win.rolling_std("x", 3, order="t").alias("s"))
+    rolled = win.add_trailing_stats(gaps, ["x"], 3, lambda c: "m", lambda c: "s", order="t")
     close(column(rolled, "m", "a"), [N, N, N, N, N, 6, 8])
     close(column(rolled, "s", "a"), [N, N, N, N, N, 2, 2])
     close(column(rolled, "m", "b"), [N, N, N])
@@ -82,7 +82,7 @@ def test_lag_and_rolling(gaps):
 
 def test_rolling_mean_five(spark):
     df = panel(spark, {"a": [1.0, 2, 3, 4, 5, 6], "b": [12.0]})
-    out = df.select("city", "t", win.rolling_mean("x", 5, order="t").alias("m"))
+    out = win.add_trailing_stats(df, ["x"], 5, lambda c: "m", order="t")
     close(column(out, "m", "a"), [N, N, N, N, 3, 4])
     close(column(out, "m", "b"), [N])
 
