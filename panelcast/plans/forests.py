@@ -29,7 +29,7 @@ from panelcast.sources import sinks
 
 # Per-city lagged forests.  The project grew 751 to 840 trees of depth 65-76
 # on two cities; these settings keep one fit per city cheap on many cities.
-LAGGED_FOREST = forest.ForestParams(num_trees=40, max_depth=8, max_features="onethird", min_samples_leaf=3, seed=11)
+LAGGED_FOREST = forest.ForestParams(num_trees=40, max_depth=6, max_features="onethird", min_samples_leaf=3, seed=11)
 
 # Seasonal absolute-error forests (the project's shallow preset is 200 trees of depth 6).
 SEASONAL_FOREST = forest.ForestParams(num_trees=100, max_depth=6, max_features="all", seed=5)
@@ -96,14 +96,24 @@ def lagged_predictions(models: dict, scoring: DataFrame) -> DataFrame:
 def lagged_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flagship job: per-city forests on lagged features, smoothed, in template form.
 
-    Writes the fitted models and one header CSV in city-then-week order under
-    ``out_dir`` (overwritten on rerun) and returns the CSV read back.
+    Writes the fitted models, the raw predictions and one header CSV in
+    city-then-week order under ``out_dir`` (overwritten on rerun) and returns
+    the CSV read back.
     """
     out_dir = out_dir or run_dir(spark, "lagged_forecast")
     train = lagged_training(spark, data_dir)
     scoring = lagged_scoring(spark, data_dir)
-    models = fit_lagged_models(train, os.path.join(out_dir, "models"))
-    predicted = lagged_predictions(models, scoring)
+    _, scored = forest.fit_and_score_per_series(
+        train,
+        {"predictions": scoring},
+        LAGGED_PREDICTORS,
+        TARGET,
+        lambda _city: LAGGED_FOREST,
+        out_dir,
+        KEY + ["week_start_date"],
+        model_dir=os.path.join(out_dir, "models"),
+    )
+    predicted = scored["predictions"].select(*KEY, "week_start_date", round_half_even("prediction").alias(TARGET))
     smoothed = predicted.select(*KEY, win.smooth(TARGET, 3).alias(TARGET))
     result = fill_template(inputs.template(spark, data_dir), smoothed)
     path = sinks.write_forecast_csv(result, out_dir)
@@ -125,24 +135,27 @@ def _eligible(split: DataFrame) -> DataFrame:
     return counts.where((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
 
 
-def seasonal_models(split: DataFrame, params_for) -> tuple[dict, DataFrame]:
+def seasonal_forests(split: DataFrame, params, scores: dict, out_dir: str) -> dict[str, DataFrame]:
+    """Per-city median-leaf forests on the train part; predictions for each score table."""
     train = split.where(F.col("split") == "train").join(_eligible(split).select("city"), "city", "left_semi")
-    models = forest.fit_per_series(train, SEASONAL_FEATURES, TARGET, params_for)
-    return models, train
+    _, scored = forest.fit_and_score_per_series(
+        train, scores, SEASONAL_FEATURES, TARGET, lambda _c: params, out_dir, KEY, leaf_median=True
+    )
+    return scored
 
 
-def holdout_mae(split: DataFrame, models: dict, train: DataFrame) -> DataFrame:
+def _holdout_mae(split: DataFrame, predictions: DataFrame) -> DataFrame:
     test = split.where(F.col("split") == "test")
-    pred = forest.median_leaf_predictions(models, train, test, KEY, TARGET)
-    scored = test.join(pred, KEY)
+    scored = test.join(predictions, KEY)
     return scored.groupBy("city").agg(F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae"))
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per city: absolute-error forest on seasonal features, fitted on 67%, MAE on the rest."""
+    out_dir = out_dir or run_dir(spark, "holdout_evaluation")
     split = seasonal_split(spark, data_dir)
-    models, train = seasonal_models(split, lambda _c: SEASONAL_FOREST)
-    return _eligible(split).join(holdout_mae(split, models, train), "city").select(
+    scored = seasonal_forests(split, SEASONAL_FOREST, {"test": split.where(F.col("split") == "test")}, out_dir)
+    return _eligible(split).join(_holdout_mae(split, scored["test"]), "city").select(
         "city", "train_rows", "test_rows", "mae"
     )
 
@@ -151,27 +164,30 @@ def holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Template weeks forecast by the holdout forests (no refit), truncated; writes an indexed CSV."""
     out_dir = out_dir or run_dir(spark, "holdout_forecast")
     split = seasonal_split(spark, data_dir)
-    models, train = seasonal_models(split, lambda _c: SEASONAL_FOREST)
-    report = _eligible(split).join(holdout_mae(split, models, train), "city")
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_mae"))
     scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir))
-    pred = forest.median_leaf_predictions(models, train, scoring, KEY, TARGET)
-    forecasts = pred.select(*KEY, truncate("prediction").alias(TARGET))
+    scored = seasonal_forests(
+        split, SEASONAL_FOREST, {"test": split.where(F.col("split") == "test"), "scoring": scoring}, out_dir
+    )
+    report = _eligible(split).join(_holdout_mae(split, scored["test"]), "city")
+    report.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_mae"))
+    forecasts = scored["scoring"].select(*KEY, truncate("prediction").alias(TARGET))
     result = fill_template(inputs.template(spark, data_dir), forecasts)
     sinks.write_indexed_csv(result, out_dir)
     return result
 
 
-def compare_forest_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_forest_presets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per city: holdout MAE of the shallow and deep absolute-error presets, and which is better."""
+    from pyspark.sql import Window
+
+    out_dir = out_dir or run_dir(spark, "compare_forest_presets")
     split = seasonal_split(spark, data_dir)
+    test = split.where(F.col("split") == "test")
     results = []
     for name, params in [("shallow", SHALLOW_PRESET), ("deep", DEEP_PRESET)]:
-        models, train = seasonal_models(split, lambda _c, p=params: p)
-        results.append(holdout_mae(split, models, train).withColumn("preset", F.lit(name)))
+        scored = seasonal_forests(split, params, {"test": test}, os.path.join(out_dir, name))
+        results.append(_holdout_mae(split, scored["test"]).withColumn("preset", F.lit(name)))
     both = results[0].unionByName(results[1])
-    from pyspark.sql import Window
-
     w = Window.partitionBy("city")
     best = F.min("mae").over(w)
     ties = F.count_if(F.col("mae") == best).over(w)
