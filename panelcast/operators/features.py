@@ -129,6 +129,9 @@ def seasonal_feature_set(clean_features: DataFrame) -> DataFrame:
 
 SEASONAL_COLUMNS = KEY + ["week_start_date"] + SEASONAL_FEATURES
 
+# Clean feed columns the seasonal feature set reads.
+SEASONAL_INPUTS = ["week_start_date"] + SEASONAL_READINGS
+
 
 def city_categories(df: DataFrame, column: str = "city") -> list[str]:
     """Sorted distinct values of a category column (the learned category list)."""

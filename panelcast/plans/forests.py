@@ -22,6 +22,7 @@ from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_with
 from panelcast.operators.joins import fill_template
+from panelcast.operators.features import SEASONAL_INPUTS
 from panelcast.plans import inputs, tables
 from panelcast.plans.linear_models import N_FOLDS, summarise_folds
 from panelcast.session import run_dir, stable
@@ -164,7 +165,7 @@ def holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Template weeks forecast by the holdout forests (no refit), truncated; writes an indexed CSV."""
     out_dir = out_dir or run_dir(spark, "holdout_forecast")
     split = seasonal_split(spark, data_dir)
-    scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir))
+    scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir, SEASONAL_INPUTS))
     scored = seasonal_forests(
         split, SEASONAL_FOREST, {"test": split.where(F.col("split") == "test"), "scoring": scoring}, out_dir
     )

@@ -12,12 +12,14 @@ from panelcast.sources.readers import read_table
 MIN_PRESENT = 20  # of the 25 joined columns, at most 5 may be missing
 
 
-def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_feed(read_table(spark, data_dir, "weather_weekly"))
+def clean_weather(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest valid training delivery per city-week (optionally only some columns)."""
+    return clean_feed(read_table(spark, data_dir, "weather_weekly"), columns)
 
 
-def clean_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_feed(read_table(spark, data_dir, "scoring_weekly"))
+def clean_scoring(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest valid scoring delivery per city-week (optionally only some columns)."""
+    return clean_feed(read_table(spark, data_dir, "scoring_weekly"), columns)
 
 
 def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +31,10 @@ def template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One region per city, from the clean training features."""
-    return clean_weather(spark, data_dir).select("city", "region").distinct()
+    """The region of each city, from the valid training deliveries (a city has one region)."""
+    from panelcast.sources.ingest import valid_feed_rows
+
+    return valid_feed_rows(read_table(spark, data_dir, "weather_weekly")).select("city", "region").distinct()
 
 
 def joined(spark: SparkSession, data_dir: str) -> DataFrame:

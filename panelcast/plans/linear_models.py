@@ -25,6 +25,7 @@ from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_with
 from panelcast.operators.joins import fill_template
+from panelcast.operators.features import SEASONAL_INPUTS
 from panelcast.plans import inputs, tables
 from panelcast.session import ship_by_value, stable
 
@@ -329,7 +330,7 @@ def holdout_forecast_linear(spark: SparkSession, data_dir: str, out_dir: str | N
     test = split.where(F.col("split") == "test").join(models, "city")
     bad = test.groupBy("city").agg(F.max(_unseen_quarter()).alias("_bad")).where("_bad")
     models = models.join(bad, "city", "left_anti")
-    scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir))
+    scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir, SEASONAL_INPUTS))
     scored = scoring.join(models, "city").where(~_unseen_quarter())
     forecasts = scored.select(*KEY, truncate(per_city_prediction(SEASONAL_FEATURES)).alias(TARGET))
     result = fill_template(inputs.template(spark, data_dir), forecasts)

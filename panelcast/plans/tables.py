@@ -18,6 +18,7 @@ from panelcast.operators import joins
 from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.plans import inputs
+from panelcast.operators.features import SEASONAL_INPUTS
 
 FILLED = MEASUREMENTS + [TARGET]
 
@@ -80,7 +81,7 @@ def pooled_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten seasonal features of every clean training city-week."""
-    return feat.seasonal_feature_set(inputs.clean_weather(spark, data_dir))
+    return feat.seasonal_feature_set(inputs.clean_weather(spark, data_dir, SEASONAL_INPUTS))
 
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean feature weeks without a clean label."""
-    clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date")
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date"])
     return joins.missing_labels(clean, inputs.clean_labels(spark, data_dir))
 
 
@@ -106,7 +107,7 @@ def forward_fill_across_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_std_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing three-row mean and sample std of 19 measurements per city."""
-    clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date", *LAGGED)
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date", *LAGGED]).select(*KEY, "week_start_date", *LAGGED)
     stats = win.add_trailing_stats(clean, LAGGED, 3, rolling_mean_name, rolling_std_name)
     return stats.select(
         *KEY,
@@ -118,14 +119,14 @@ def rolling_mean_std_3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing five-row means of station temperature and rainfall per city."""
-    clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date", *SEASONAL_AVERAGED)
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date", *SEASONAL_AVERAGED]).select(*KEY, "week_start_date", *SEASONAL_AVERAGED)
     stats = win.add_trailing_stats(clean, SEASONAL_AVERAGED, 5, lambda c: f"{c}_mv_avg")
     return stats.select(*KEY, "week_start_date", *[f"{c}_mv_avg" for c in SEASONAL_AVERAGED])
 
 
 def cumulative_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix-sum moving average of rainfall per city (running sums first, voided by a gap)."""
-    clean = inputs.clean_weather(spark, data_dir)
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date", "precipitation_amt_mm"])
     return clean.select(
         *KEY, "week_start_date", win.cumulative_moving_average("precipitation_amt_mm", 3).alias("value")
     )
@@ -159,7 +160,7 @@ def scoring_lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_flags_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four calendar-quarter flags per clean training week."""
-    clean = inputs.clean_weather(spark, data_dir)
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date"])
     return clean.select(*KEY, "week_start_date", *quarter_flags(F.col("week_start_date")))
 
 
@@ -180,7 +181,7 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: weeks with features, labels, both, or one side only."""
-    f = inputs.clean_weather(spark, data_dir).select(*KEY).withColumn("_f", F.lit(1))
+    f = inputs.clean_weather(spark, data_dir, KEY).withColumn("_f", F.lit(1))
     lab = inputs.clean_labels(spark, data_dir).select(*KEY).withColumn("_l", F.lit(1))
     both = f.join(lab, KEY, "full")
     out = both.groupBy("city").agg(
@@ -200,7 +201,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def week_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: calendar weeks expected between first and last clean week, and how many are missing."""
-    clean = inputs.clean_weather(spark, data_dir)
+    clean = inputs.clean_weather(spark, data_dir, ["week_start_date"])
     out = clean.groupBy("city").agg(
         F.min("week_start_date").alias("first_week"),
         F.max("week_start_date").alias("last_week"),
@@ -291,8 +292,8 @@ def measurement_profile_by_city(spark: SparkSession, data_dir: str) -> DataFrame
 
 def scoring_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: does the first scoring week follow the last training week?"""
-    t = inputs.clean_weather(spark, data_dir).groupBy("city").agg(F.max("week_start_date").alias("last_training_week"))
-    s = inputs.clean_scoring(spark, data_dir).groupBy("city").agg(
+    t = inputs.clean_weather(spark, data_dir, ["week_start_date"]).groupBy("city").agg(F.max("week_start_date").alias("last_training_week"))
+    s = inputs.clean_scoring(spark, data_dir, ["week_start_date"]).groupBy("city").agg(
         F.min("week_start_date").alias("first_scoring_week"), F.count(F.lit(1)).alias("scoring_weeks")
     )
     both = t.join(s, "city", "full")

@@ -86,10 +86,17 @@ def latest_per_key(rows: DataFrame, order: list[str], key: list[str] = KEY) -> D
     )
 
 
-def clean_feed(raw: DataFrame) -> DataFrame:
-    """One row per city-week: the latest valid delivery."""
-    latest = latest_per_key(valid_feed_rows(raw), ["received_at"])
-    return latest.select(*CLEAN_FEED_COLUMNS)
+def clean_feed(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per city-week: the latest valid delivery.
+
+    ``columns`` limits the kept payload, so a job that needs a few columns
+    reads and shuffles only those (the struct aggregate would otherwise keep
+    every column alive).
+    """
+    wanted = CLEAN_FEED_COLUMNS if columns is None else [c for c in CLEAN_FEED_COLUMNS if c in set(columns) | set(KEY)]
+    valid = valid_feed_rows(raw).select(*[c for c in wanted if c != "received_at"], "received_at")
+    latest = latest_per_key(valid, ["received_at"])
+    return latest.select(*wanted)
 
 
 def quarantine_feed(raw: DataFrame) -> DataFrame:
