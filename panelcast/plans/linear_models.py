@@ -27,7 +27,7 @@ from panelcast.operators.imputation import impute_with
 from panelcast.operators.joins import fill_template
 from panelcast.operators.features import SEASONAL_INPUTS
 from panelcast.plans import inputs, tables
-from panelcast.session import ship_by_value, stable
+from panelcast.session import run_dir, ship_by_value, stable
 
 LASSO_ALPHA = 0.01
 N_FOLDS = 10
@@ -333,9 +333,8 @@ def holdout_forecast_linear(spark: SparkSession, data_dir: str, out_dir: str | N
     scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir, SEASONAL_INPUTS))
     scored = scoring.join(models, "city").where(~_unseen_quarter())
     forecasts = scored.select(*KEY, truncate(per_city_prediction(SEASONAL_FEATURES)).alias(TARGET))
-    result = fill_template(inputs.template(spark, data_dir), forecasts)
-    if out_dir is not None:
-        write_indexed_csv(result, out_dir)
+    result = stable(fill_template(inputs.template(spark, data_dir), forecasts))
+    write_indexed_csv(result, out_dir or run_dir(spark, "holdout_forecast_linear"))
     return result
 
 
@@ -372,8 +371,7 @@ def smoothed_linear_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     # The forecast table is a stage boundary: checkpointing it keeps the long
     # linear expression out of the smoothing plan.
     result = smooth_template(stable(fill_template_linear(spark, data_dir)))
-    if out_dir is not None:
-        write_forecast_csv(result, out_dir)
+    write_forecast_csv(result, out_dir or run_dir(spark, "smoothed_linear_forecast"))
     return result
 
 
