@@ -262,3 +262,81 @@ SELECT city, measurement, count(value) AS n, avg(value) AS mean, CASE WHEN count
        min(value) AS min_value, max(value) AS max_value
 FROM long
 GROUP BY city, measurement"""
+
+CONTIGUOUS_FOLDS_SQL = "WITH pooled AS (" + POOLED_TRAINING_TABLE_SQL + """),
+numbered AS (
+  SELECT city, year, weekofyear, row_number() OVER (ORDER BY CAST(city AS BLOB), week_start_date) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM pooled
+)
+SELECT city, year, weekofyear,
+  CAST(CASE WHEN pos < (n % 10) * (n // 10 + 1) THEN pos // (n // 10 + 1)
+            ELSE (n % 10) + (pos - (n % 10) * (n // 10 + 1)) // (n // 10) END AS INTEGER) AS fold
+FROM numbered"""
+
+ORDERED_HOLDOUT_SPLIT_SQL = BASE + """
+, labelled AS (
+  SELECT w.city, w.year, w.weekofyear, w.week_start_date
+  FROM w_clean w JOIN cases_clean l USING (city, year, weekofyear)
+), numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY week_start_date) AS INTEGER) AS position,
+         count(*) OVER (PARTITION BY city) AS n
+  FROM labelled
+)
+SELECT city, year, weekofyear, week_start_date, position,
+       CASE WHEN position > n - ceil(0.33 * n) THEN 'test' ELSE 'train' END AS split
+FROM numbered"""
+
+NULL_COUNTS_SQL = BASE + JOINED_CTE + """
+, before AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count(*) AS rows FROM joined"
+    for c in ["city", "year", "weekofyear", "week_start_date"] + MEASUREMENT_LIST.split(", ") + ["total_cases"]
+) + """), after AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count(*) AS rows FROM sparse_dropped"
+    for c in ["city", "year", "weekofyear", "week_start_date"] + MEASUREMENT_LIST.split(", ") + ["total_cases"]
+) + """)
+SELECT b.column_name, b.nulls AS nulls_before, a.nulls AS nulls_after, b.rows AS rows_before, a.rows AS rows_after
+FROM before b JOIN after a USING (column_name)"""
+
+LAST_WEEKS_PER_CITY_SQL = "WITH filled AS (" + FORWARD_FILL_BY_CITY_SQL + """)
+SELECT city, year, weekofyear, week_start_date, """ + MEASUREMENT_LIST + """
+FROM filled QUALIFY row_number() OVER (PARTITION BY city ORDER BY week_start_date DESC) <= 4"""
+
+CITY_REGION_CONSISTENCY_SQL = """
+WITH feeds AS (SELECT city, region FROM weather_weekly UNION SELECT city, region FROM scoring_weekly),
+per AS (
+  SELECT city, count(DISTINCT region) AS regions,
+         count(*) FILTER (WHERE region NOT IN (SELECT region FROM regions)) AS unknown
+  FROM feeds GROUP BY city
+)
+SELECT city, 'many_regions' AS problem, regions FROM per WHERE regions > 1
+UNION ALL
+SELECT city, 'unknown_region', regions FROM per WHERE unknown > 0"""
+
+EXPORT_FORECAST_CSV_SQL = "SELECT city, year, weekofyear, total_cases FROM forecast_slots"
+
+EXPORT_INDEXED_FORECAST_CSV_SQL = "WITH " + CALENDAR_CTE + """
+SELECT row_number() OVER (ORDER BY CAST(f.city AS BLOB), c.week_start_date, f.year, f.weekofyear) - 1 AS row_index,
+       f.city, f.year, f.weekofyear, f.total_cases
+FROM forecast_slots f LEFT JOIN calendar c ON c.year = f.year AND c.weekofyear = f.weekofyear"""
+
+LAG1_LINEAR_VS_MEAN_SQL = BASE + JOINED_CTE + """
+, lagged AS (
+  SELECT city, week_start_date, total_cases,
+         lag(reanalysis_specific_humidity_g_per_kg) OVER (PARTITION BY city ORDER BY week_start_date) AS x,
+         row_number() OVER (PARTITION BY city ORDER BY week_start_date) AS rn
+  FROM sparse_dropped
+), usable AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY week_start_date) AS pos, count(*) OVER (PARTITION BY city) AS n
+  FROM lagged WHERE rn > 1 AND x IS NOT NULL AND total_cases IS NOT NULL
+), tagged AS (
+  SELECT *, pos > n - ceil(0.33 * n) AS is_test FROM usable
+), fit AS (
+  SELECT city, avg(x) AS mx, avg(total_cases) AS my,
+         CASE WHEN var_pop(x) > 0 THEN covar_pop(x, total_cases) / var_pop(x) ELSE 0 END AS b
+  FROM tagged WHERE NOT is_test GROUP BY city
+)
+SELECT t.city, count(*) AS test_rows,
+       avg(abs(t.total_cases - round_even(f.my + f.b * (t.x - f.mx), 0))) AS model_mae,
+       avg(abs(t.total_cases - f.my)) AS baseline_mae
+FROM tagged t JOIN fit f USING (city) WHERE t.is_test GROUP BY t.city"""
