@@ -340,3 +340,70 @@ SELECT t.city, count(*) AS test_rows,
        avg(abs(t.total_cases - round_even(f.my + f.b * (t.x - f.mx), 0))) AS model_mae,
        avg(abs(t.total_cases - f.my)) AS baseline_mae
 FROM tagged t JOIN fit f USING (city) WHERE t.is_test GROUP BY t.city"""
+
+SEASONAL_FEATURE_SET_SQL = BASE + """
+, averaged AS (
+  SELECT city, year, weekofyear, week_start_date,
+    reanalysis_specific_humidity_g_per_kg, reanalysis_dew_point_temp_k, station_avg_temp_c, precipitation_amt_mm,
+    CASE WHEN count(station_avg_temp_c) OVER f = 5 THEN avg(station_avg_temp_c) OVER f END AS station_avg_temp_c_mv_avg,
+    CASE WHEN count(precipitation_amt_mm) OVER f = 5 THEN avg(precipitation_amt_mm) OVER f END AS precipitation_amt_mm_mv_avg
+  FROM w_clean
+  WINDOW f AS (PARTITION BY city ORDER BY week_start_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+), carried AS (
+  SELECT city, year, weekofyear, week_start_date,
+    last_value(reanalysis_specific_humidity_g_per_kg IGNORE NULLS) OVER r AS reanalysis_specific_humidity_g_per_kg,
+    last_value(reanalysis_dew_point_temp_k IGNORE NULLS) OVER r AS reanalysis_dew_point_temp_k,
+    last_value(station_avg_temp_c IGNORE NULLS) OVER r AS station_avg_temp_c,
+    last_value(precipitation_amt_mm IGNORE NULLS) OVER r AS precipitation_amt_mm,
+    last_value(station_avg_temp_c_mv_avg IGNORE NULLS) OVER r AS station_avg_temp_c_mv_avg,
+    last_value(precipitation_amt_mm_mv_avg IGNORE NULLS) OVER r AS precipitation_amt_mm_mv_avg
+  FROM averaged
+  WINDOW r AS (PARTITION BY city ORDER BY week_start_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), seasonal AS (
+  SELECT city, year, weekofyear, week_start_date,
+    COALESCE(reanalysis_specific_humidity_g_per_kg, avg(reanalysis_specific_humidity_g_per_kg) OVER ()) AS reanalysis_specific_humidity_g_per_kg,
+    COALESCE(reanalysis_dew_point_temp_k, avg(reanalysis_dew_point_temp_k) OVER ()) AS reanalysis_dew_point_temp_k,
+    COALESCE(station_avg_temp_c, avg(station_avg_temp_c) OVER ()) AS station_avg_temp_c,
+    COALESCE(precipitation_amt_mm, avg(precipitation_amt_mm) OVER ()) AS precipitation_amt_mm,
+    COALESCE(station_avg_temp_c_mv_avg, avg(station_avg_temp_c_mv_avg) OVER ()) AS station_avg_temp_c_mv_avg,
+    COALESCE(precipitation_amt_mm_mv_avg, avg(precipitation_amt_mm_mv_avg) OVER ()) AS precipitation_amt_mm_mv_avg,
+    CAST(month(week_start_date) BETWEEN 1 AND 3 AS INTEGER) AS quarter_1, CAST(month(week_start_date) BETWEEN 4 AND 6 AS INTEGER) AS quarter_2,
+    CAST(month(week_start_date) BETWEEN 7 AND 9 AS INTEGER) AS quarter_3, CAST(month(week_start_date) BETWEEN 10 AND 12 AS INTEGER) AS quarter_4
+  FROM carried
+)"""
+
+SEASONAL_ONLY_SQL = SEASONAL_FEATURE_SET_SQL + " SELECT * FROM seasonal"
+
+LOOKUP_LABELS_SQL = SEASONAL_FEATURE_SET_SQL + """
+SELECT s.*, l.total_cases FROM seasonal s LEFT JOIN cases_clean l USING (city, year, weekofyear)"""
+
+FEATURE_REVISION_DIFF_SQL = BASE + """
+, valid AS (
+  SELECT city, year, weekofyear, received_at, """ + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASUREMENT_LIST.split(", ")) + """
+  FROM w_tagged WHERE reason IS NULL
+), ends AS (
+  SELECT city, year, weekofyear, min(received_at) AS t0, max(received_at) AS t1
+  FROM valid GROUP BY ALL HAVING count(DISTINCT received_at) >= 2
+), firsts AS (
+  SELECT DISTINCT v.* FROM valid v JOIN ends e ON v.city = e.city AND v.year = e.year AND v.weekofyear = e.weekofyear AND v.received_at = e.t0
+), lasts AS (
+  SELECT DISTINCT v.* FROM valid v JOIN ends e ON v.city = e.city AND v.year = e.year AND v.weekofyear = e.weekofyear AND v.received_at = e.t1
+)
+""" + " UNION ALL ".join(
+    f"SELECT a.city, a.year, a.weekofyear, '{m}' AS measurement, a.{m} AS first_value, b.{m} AS last_value "
+    f"FROM firsts a JOIN lasts b USING (city, year, weekofyear) WHERE a.{m} IS DISTINCT FROM b.{m}"
+    for m in MEASUREMENT_LIST.split(", ")
+)
+
+PER_CITY_LINEAR_FIT_SQL = BASE + JOINED_CTE + """
+, trimmed AS (
+  SELECT city, reanalysis_specific_humidity_g_per_kg AS x, total_cases AS y
+  FROM sparse_dropped QUALIFY row_number() OVER (PARTITION BY city ORDER BY week_start_date) > 4
+), filled AS (
+  SELECT city, COALESCE(x, avg(x) OVER (PARTITION BY city)) AS x, y FROM trimmed
+), both_present AS (SELECT * FROM filled WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT city, count(*) AS n,
+  CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
+  CASE WHEN var_pop(x) > 0 THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) ELSE avg(y) END AS intercept,
+  CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
+FROM both_present GROUP BY city"""
