@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.operators.scan import carry_last_non_null
+from panelcast.operators.scan import carry_last_non_null, exclusive_prefix_sum
 
 
 def series_window(series: str = "city", order: str = "week_start_date") -> WindowSpec:
@@ -138,3 +138,61 @@ def last_rows(df: DataFrame, n: int, series: str = "city", order: str = "week_st
     """Each series' n rows with the largest ``order`` (all rows if fewer)."""
     w = Window.partitionBy(series).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def previous_across(
+    df: DataFrame, column: str, n: int, series: str = "city", order: str = "week_start_date"
+) -> DataFrame:
+    """Add ``_g`` (0-based position in the sequence of all series, series in byte
+    order, then ``order``) and ``_prev1`` .. ``_prev{n-1}``: the column's values
+    1 .. n-1 rows earlier in that sequence, reaching into earlier series.
+
+    Inside a series the values are plain lags; only the first n-1 rows of each
+    series fetch their predecessors, by an equi-join on global position.
+    """
+    counts = df.groupBy(series).agg(F.count(F.lit(1)).alias("_count"))
+    offsets = exclusive_prefix_sum(counts, series, "_count", "_offset").select(series, "_offset")
+    w = series_window(series, order)
+    pos = df.join(offsets, series).select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(column, k).over(w).alias(f"_lag{k}") for k in range(1, n)],
+    ).withColumn("_g", F.col("_offset") + F.col("_rn") - 1)
+    source = pos.select(F.col("_g").alias("_src"), F.col(column).alias("_value"))
+    wanted = (
+        pos.where(F.col("_rn") < n)
+        .select("_g", "_rn", F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("_k"))
+        .where(F.col("_k") >= F.col("_rn"))
+        .withColumn("_src", F.col("_g") - F.col("_k"))
+    )
+    fetched = (
+        wanted.join(source, "_src")
+        .groupBy("_g")
+        .agg(*[F.max(F.when(F.col("_k") == k, F.col("_value"))).alias(f"_far{k}") for k in range(1, n)])
+    )
+    out = pos.join(fetched, "_g", "left")
+    prev = [
+        F.when(F.col("_rn") > k, F.col(f"_lag{k}")).otherwise(F.col(f"_far{k}")).alias(f"_prev{k}")
+        for k in range(1, n)
+    ]
+    return out.select(*df.columns, "_g", *prev)
+
+
+def smooth_across(df: DataFrame, column: str, n: int = 3, series: str = "city", order: str = "week_start_date") -> DataFrame:
+    """Smoothing over one sequence of all series (parity with a whole-table rolling mean).
+
+    The first n-1 rows of the whole sequence keep their value; every other row
+    gets the truncated mean of its value and the n-1 values before it, which
+    may belong to the previous series.
+    """
+    prev = previous_across(df, column, n, series, order)
+    values = [F.col(f"_prev{k}") for k in range(n - 1, 0, -1)] + [F.col(column)]
+    smoothed = F.when(F.col("_g") < n - 1, F.col(column).cast("long")).otherwise(mean_of(values).cast("long"))
+    return prev.select(*df.columns, smoothed.alias(f"{column}_smoothed"))
+
+
+def rolling_mean_across(df: DataFrame, column: str, n: int, series: str = "city", order: str = "week_start_date") -> DataFrame:
+    """Trailing n-row mean over one sequence of all series; null unless all n values exist."""
+    prev = previous_across(df, column, n, series, order)
+    values = [F.col(f"_prev{k}") for k in range(n - 1, 0, -1)] + [F.col(column)]
+    return prev.select(*df.columns, mean_of(values).alias(f"{column}_mean_{n}"))

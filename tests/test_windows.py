@@ -115,3 +115,24 @@ def test_shuffled_input_gives_same_fill(gaps):
     a = sorted(win.forward_fill(gaps, ["x"], order="t").collect())
     b = sorted(win.forward_fill(gaps.repartition(7).orderBy(F.rand(1)), ["x"], order="t").collect())
     assert a == b
+
+
+def test_smoothing_across_series(spark):
+    rows = [("a", t, v) for t, v in enumerate([10, 20, 31, 40])] + [("b", t, v) for t, v in enumerate([1, 2, 4])]
+    df = spark.createDataFrame(rows, "city string, t int, f bigint").repartition(3)
+    out = win.smooth_across(df, "f", 3, order="t")
+    assert column(out, "f_smoothed", "a") == [10, 20, 20, 30]
+    assert column(out, "f_smoothed", "b") == [24, 14, 2]
+
+
+def test_rolling_mean_across_series(spark):
+    df = panel(spark, {"a": [1, 2, 3, 4, 5, 6], "b": [12]})
+    out = win.rolling_mean_across(df, "x", 5, order="t")
+    close(column(out, "x_mean_5", "a"), [N, N, N, N, 3, 4])
+    close(column(out, "x_mean_5", "b"), [6])
+
+
+def test_across_series_reaches_past_short_series(spark):
+    df = panel(spark, {"a": [3, 6], "b": [9], "c": [12, 15]})
+    out = win.rolling_mean_across(df, "x", 3, order="t")
+    close(column(out, "x_mean_3", "c"), [9, 12])
