@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, records
+from panelcast.llm import bpe, decontaminate, html_text, licenses, quality, records
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -29,3 +29,51 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "documents"), vocabulary, records.shared_folder(spark, "token-records")
     )
     return records.read_records(index, vocabulary).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find licence phrases, notices and texts in every document."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"), {**licenses.PHRASES, **licenses.TEMPLATES})
+    base = F.filter("matches", lambda m: m["label"].isin(*licenses.PHRASES))
+    starts = F.transform(base, lambda m: m["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _joined(F.transform(base, lambda m: m["label"])).alias("base_labels"),
+        _joined(F.col("matches.label")).alias("labels"),
+        F.col("share").alias("score"),
+    )
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document repeats passages of the benchmark's items."""
+    passages = decontaminate.find_benchmark_passages(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+    return decontaminate.contamination(passages).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by counts and by the share of content lines, learned from labelled documents."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit_line_model(*quality.labelled_sample(docs, _table(spark, data_dir, "labels")))
+    return quality.verdicts(quality.assess(docs, model))
