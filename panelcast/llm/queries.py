@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, html_text, licenses, quality, records
+from panelcast.llm import bpe, decontaminate, html_text, licenses, near_duplicates, quality, records
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -77,3 +77,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = quality.fit_line_model(*quality.labelled_sample(docs, _table(spark, data_dir, "labels")))
     return quality.verdicts(quality.assess(docs, model))
+
+
+def near_duplicates_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80% of their four-word shingles; the first of each group is kept."""
+    found = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), size=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
