@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, html_text, licenses, near_duplicates, quality, records
+from panelcast.llm import bpe, decontaminate, html_text, licenses, near_duplicates, quality, records, secrets
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -83,3 +83,21 @@ def near_duplicates_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80% of their four-word shingles; the first of each group is kept."""
     found = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), size=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in every document and return their places."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    general = F.filter("secrets", lambda s: s["kind"].isin([r.kind for r in secrets.RULES]))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[number(r.kind) for r in secrets.RULES], F.sha2(_spans(general), 256).alias("base_sha256"),
+        _spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def _spans(places: Column) -> Column:
+    return F.array_join(F.transform(places, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
