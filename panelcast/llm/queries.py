@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, html_text, licenses, near_duplicates, quality, records, secrets
+from panelcast.llm import bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, secrets
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -101,3 +101,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spans(places: Column) -> Column:
     return F.array_join(F.transform(places, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, data_dir, "documents"), held_out, vocabulary_file("byte_bpe_50k.json"))
