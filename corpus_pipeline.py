@@ -48,7 +48,7 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.encode(docs, ranks, decoded=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with recursive DuckDB queries inside each partition.
 
-A word starts as one row per byte. Each step joins neighbouring tokens to the merge table and contracts the
+A word starts as its bytes. Each step joins its token positions to the merge table and contracts the leftmost
 pair of minimum rank, until no pair of the word is in the table. Decoding joins tokens to their bytes and
 aggregates them in order. Words are encoded once and remembered, within a bound, by each worker.
 """
@@ -24,13 +24,10 @@ from panelcast.llm.texts import id_and_text, pieces, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words remembered by a worker, words per query, and the longest word that is remembered.
-REMEMBERED, WORDS_PER_QUERY, LONG = 1_000_000, 20_000, 100
+REMEMBERED, WORDS_PER_QUERY, LONG = 600_000, 20_000, 100
 
-# Long words keep only the newest row of each position; short ones are faster when every step's rows stay.
-NEWEST = "using key (word, pos)"
-
-# A pair whose token also begins or ends a token of lower rank is contracted one at a time, from the left;
-# any other pair wherever it stands in the word, which gives the same tokens in fewer steps.
+# `alone` marks pairs whose token also begins or ends a token of lower rank. Any other pair can be contracted
+# wherever it stands in a word at once, with the same result.
 MERGES_SQL = """
 create table merges as
 with pairs as (
@@ -43,8 +40,25 @@ select *, merged in (select first from pairs where merged < first
 from pairs
 """
 
+# Contracts one pair of each word in each step: the leftmost of those with the minimum rank.
 ENCODE_SQL = """
-with recursive state(step, word, pos, token) {keep} as (
+with recursive state(word, tokens) as (
+  select word, list(token order by pos) from start group by word
+  union all
+  (with pairs as (
+     select word, tokens, unnest(tokens[:-2]) as first, unnest(tokens[2:]) as second, generate_subscripts(tokens[2:], 1) as i
+     from state where len(tokens) > 1),
+   best as (
+     select p.word, any_value(p.tokens) as tokens, min(m.merged::bigint << 32 | p.i) as found
+     from pairs p join merges m using (first, second) group by p.word)
+   select word, tokens[:(found & 4294967295) - 1] || [(found >> 32)::integer] || tokens[(found & 4294967295) + 2:]
+   from best))
+select word, arg_min(tokens, len(tokens)) as ids from state group by word order by word
+"""
+
+# For long words: equal tokens in fewer steps, and only the newest row of each position is kept.
+ENCODE_LONG_SQL = """
+with recursive state(step, word, pos, token) using key (word, pos) as (
   select 0, word, pos, token from start
   union all
   (with paired as (
@@ -82,7 +96,7 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": pa.array(self.ranks, pa.binary())})
         self._run("create table vocabulary as select *, hex(bytes) as hexed from given", given=vocabulary)
         self._run(MERGES_SQL)
@@ -104,7 +118,7 @@ class Codec:
             "word": np.repeat(np.arange(len(words), dtype=np.int32), length), "pos": pos.astype(np.int32),
             "token": self.byte_ids[np.frombuffer(b"".join(words), np.uint8)],
         })
-        ids = self._run(ENCODE_SQL.format(keep=NEWEST if len(words[-1]) > LONG else ""), start=start)["ids"].combine_chunks()
+        ids = self._run(ENCODE_LONG_SQL if len(words[-1]) > LONG else ENCODE_SQL, start=start)["ids"].combine_chunks()
         flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
         first = ends[0]
         return [flat[a - first : b - first] for a, b in zip(ends, ends[1:])]
@@ -152,21 +166,28 @@ def codec(rank_lines: str) -> Codec:
     return Codec(rank_lines)
 
 
-def encode(docs: DataFrame, rank_lines: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, rank_lines: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Encode every whole text without special tokens.
 
     Returns one row per input row: the identifier, `n_tokens`, and `ids` (binary, little-endian unsigned
     32-bit integers). A null or empty text has no ids. Repeated rows stay; other columns are left out.
+    With `decoded`, the ids are decoded again at once into a column of that name, which takes one pass less than
+    `decode`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = codec(rank_lines)
         for part in slices(batches, text_col):
-            ids = codec(rank_lines).encode(part.column(text_col).to_pylist())
-            n = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), n, pa.array(ids, pa.binary())], names=[id_col, "n_tokens", "ids"])
+            ids = tool.encode(part.column(text_col).to_pylist())
+            columns = {id_col: part.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array(tool.decode(ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary")
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, rank_lines: str) -> DataFrame:

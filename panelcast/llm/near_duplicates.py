@@ -4,8 +4,8 @@ Every permutation of the shingle hashes gives two values, its minimum and its ma
 the hash evaluations. Bands of values put similar texts into common buckets. Links are confirmed on the full
 shingle sets, and connected texts form a group.
 
-Buckets are worked off by pivots. The first round compares one text of each bucket with the others, which leaves
-a bucket of near copies as one group. Only members of different groups are compared further, with more pivots in
+Buckets are worked off by pivots. The first round compares each text with one other, the most central of its
+buckets, which leaves most buckets of near copies as one group. Only members of different groups are compared further, with more pivots in
 each round, until every bucket is one group or all its pairs have been judged. Identical sets count as one text
 from the start.
 """
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.texts import id_and_text, slices
 
+#: Bits of the 192 in two sketches that must agree before sets are compared. At similarity 0.8 they agree in 173
+#: on average, and in fewer than this once in millions of pairs.
+LEAST_EQUAL_BITS = 146
 #: Two permutations give the four values of a band. A pair of similarity 0.8 misses all bands once in 300,000.
 BANDS = 24
 _DRAW = np.random.default_rng(20)
@@ -53,33 +56,46 @@ def shingles(text: str, size: int, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique(mixed)
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One bucket key for each band: a hash of the minimum and maximum under two permutations."""
-    low, high = np.empty(2 * BANDS, np.uint64), np.empty(2 * BANDS, np.uint64)
+def extremes(values: np.ndarray) -> np.ndarray:
+    """Minimum (row 0) and maximum (row 1) of the hashes under every permutation."""
+    out = np.empty((2, 2 * BANDS), np.uint64)
     for i in range(2 * BANDS):
         ranked = values * _FACTOR[i] + _SHIFT[i]
-        low[i], high[i] = ranked.min(), ranked.max()
+        out[:, i] = ranked.min(), ranked.max()
+    return out
+
+
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One bucket key for each band: a hash of the minimum and maximum under two permutations."""
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for part in (low[::2], high[::2], low[1::2], high[1::2]):
+    for part in (signature[0, ::2], signature[1, ::2], signature[0, 1::2], signature[1, 1::2]):
         key = (key ^ part) * _PLACE[7]
         key ^= key >> np.uint64(31)
     return key.view(np.int64)
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """Two hashed bits of each of the 96 signature values, as three integers."""
+    mixed = (signature * _PLACE[9]) >> np.uint64(62)
+    return np.packbits(np.stack([mixed & np.uint64(1), mixed >> np.uint64(1)]).astype(bool).ravel()).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for part in slices(batches, text_col):
             sets = [shingles(t, size, hashes) for t in part.column(text_col).to_pylist()]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            bands = [band_keys(s) if len(s) else None for s in sets]
+            signatures = [extremes(s) if len(s) else None for s in sets]
+            bands = [None if s is None else band_keys(s) for s in signatures]
+            sketches = [None if s is None else sketch(s) for s in signatures]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "digest", "bands"],
+                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches))],
+                names=["id", "n_shingles", "digest", "bands", "sketch"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>")
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
@@ -122,28 +138,34 @@ def near_duplicate_groups(
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     signed = _signatures(docs, size, id_col, text_col).checkpoint()
     classes = signed.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("doc"), F.min_by("bands", "id").alias("bands")
+        F.min("id").alias("doc"), F.min_by(F.struct("bands", "sketch", "n_shingles"), "id").alias("own")
     )
-    buckets = classes.select("doc", F.explode("bands").alias("bucket"))
+    buckets = classes.select("doc", F.col("own.n_shingles").alias("n"), *[F.col("own.sketch")[i].alias(f"s{i}") for i in range(3)], F.explode("own.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("x"), F.max("doc").alias("y")).where("x < y")
     # Pivots are the texts with most company: the original of many copies rather than one of the copies.
     open_ = buckets.join(shared.select("bucket"), "bucket").withColumn("group", F.col("doc")).checkpoint()
-    company = open_.groupBy("bucket").agg(F.count("*").alias("n"))
-    weight = open_.join(company, "bucket").groupBy("doc").agg(F.sum("n").alias("weight"))
+    company = open_.groupBy("bucket").agg(F.count("*").alias("members"))
+    weight = open_.join(company, "bucket").groupBy("doc").agg(F.sum("members").alias("weight"))
     open_ = open_.join(weight, "doc").checkpoint()
     wanted = open_.select(F.col("doc").alias(id_col)).distinct()
     sets = _sets(docs.join(wanted, id_col, "left_semi"), size, id_col, text_col).checkpoint()
 
     groups = open_.select("doc", "group").distinct()
-    pivots = 1
+    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"p{i}"))) for i in range(3)), F.lit(0))
+    pivots = 0
     while not open_.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc"))
-        pivot = open_.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
-            "bucket", F.col("doc").alias("pivot"), F.col("group").alias("pivot_group")
+        pivot = open_.withColumn("rank", rank).where(F.col("rank") <= max(1, pivots)).select(
+            "bucket", F.col("doc").alias("pivot"), F.col("group").alias("pivot_group"),
+            F.col("weight").alias("pivot_weight"), F.col("n").alias("pivot_n"), *[F.col(f"s{i}").alias(f"p{i}") for i in range(3)],
         )
-        pairs = open_.join(pivot, "bucket").where("group <> pivot_group").select(
-            F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
-        ).distinct()
+        alike = (differing <= 192 - LEAST_EQUAL_BITS) & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
+        met = open_.join(pivot, "bucket").where((F.col("group") != F.col("pivot_group")) & alike)
+        if pivots:
+            pairs = met.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
+        else:
+            # At first each text meets only the pivot with most company, which joins most copies to their original.
+            pairs = met.groupBy(F.col("doc").alias("b")).agg(F.max_by("pivot", F.struct("pivot_weight", "pivot")).alias("a"))
         left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha"))
         right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
         common = F.size(F.array_intersect("ha", "hb"))
@@ -155,12 +177,13 @@ def near_duplicate_groups(
             least = _least_reachable(links.join(ga, "a").join(gb, "b").select(F.col("ga").alias("a"), F.col("gb").alias("b")))
             renamed = least.select(F.col("node").alias("group"), "least")
             groups = groups.join(renamed, "group", "left").select("doc", F.coalesce("least", "group").alias("group")).checkpoint()
-        # Pivots have met every member of their bucket; what is left needs two groups to go on.
-        met = pivot.select("bucket", F.col("pivot").alias("doc"))
-        rest = open_.drop("group").join(met, ["bucket", "doc"], "left_anti").join(groups, "doc")
+        # Pivots that met every member of their bucket are done; what is left needs two groups to go on.
+        rest = open_.drop("group").join(groups, "doc")
+        if pivots:
+            rest = rest.join(pivot.select("bucket", F.col("pivot").alias("doc")), ["bucket", "doc"], "left_anti")
         mixed = rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
         open_ = rest.join(mixed.select("bucket"), "bucket").checkpoint()
-        pivots *= 8
+        pivots = max(1, 8 * pivots)
 
     members = signed.join(classes.select("digest", "doc"), "digest", "left").join(groups, "doc", "left")
     return members.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "doc", "id").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, secrets
+from panelcast.llm import bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -16,7 +16,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode the ids again, and return digests of both."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = bpe.encode(_table(spark, data_dir, "documents"), ranks, decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -107,3 +107,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model that learns from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_table(spark, data_dir, "documents"), held_out, vocabulary_file("byte_bpe_50k.json"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove long strings that an earlier document has, and return what remains of every document as a digest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
