@@ -46,19 +46,32 @@ COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=8, max_features
 POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=8, max_features="onethird", seed=3)
 
 
-def _zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Last-resort fill for a column with no value at all in a series."""
-    return df.fillna(0.0, subset=columns)
+def training_means(train: DataFrame) -> DataFrame:
+    """Each city's mean of every lagged predictor; the row without a city holds the means over all cities."""
+    return stable(train.rollup("city").agg(*[F.avg(c).alias(c) for c in LAGGED_PREDICTORS]))
+
+
+def fill_from_means(rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Fill gaps in the lagged predictors with the city's training mean, else with that over all cities.
+
+    A predictor without any training value becomes 0.
+    """
+    own = means.where("city is not null").select("city", *[F.col(c).alias(f"_own_{c}") for c in LAGGED_PREDICTORS])
+    overall = means.where("city is null").select(*[F.col(c).alias(f"_all_{c}") for c in LAGGED_PREDICTORS])
+    filled = {c: F.coalesce(c, f"_own_{c}", f"_all_{c}", F.lit(0.0)) for c in LAGGED_PREDICTORS}
+    return rows.join(own, "city", "left").join(F.broadcast(overall), how="left").withColumns(filled).select(*rows.columns)
 
 
 # ---------------------------------------------------------------- lagged per-city forecast
 
 def lagged_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stable(_zero_fill(tables.lagged_feature_set(spark, data_dir), LAGGED_PREDICTORS))
+    train = stable(tables.lagged_feature_set(spark, data_dir))
+    return stable(fill_from_means(train, training_means(train)))
 
 
-def lagged_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stable(_zero_fill(tables.scoring_lagged_features(spark, data_dir), LAGGED_PREDICTORS))
+def lagged_scoring(spark: SparkSession, data_dir: str, means: DataFrame) -> DataFrame:
+    """Scoring features; what a city's scoring rows lack comes from its training means."""
+    return stable(fill_from_means(tables.scoring_lagged_features(spark, data_dir), means))
 
 
 def fit_lagged_models(train: DataFrame, model_dir: str | None = None) -> dict:
@@ -78,38 +91,35 @@ def save_models(models: dict, model_dir: str, parallelism: int = 8) -> None:
         list(pool.map(save, models.items()))
 
 
-def load_models(model_dir: str) -> dict:
-    from pyspark.ml import PipelineModel
-
-    out = {}
-    for name in sorted(os.listdir(model_dir)):
-        if name.startswith("city="):
-            out[name[len("city="):]] = PipelineModel.load(os.path.join(model_dir, name))
-    return out
-
-
 def lagged_predictions(models: dict, scoring: DataFrame) -> DataFrame:
     """Rounded (half to even), unsmoothed predictions of every scoring row with a model."""
     raw = forest.predict_per_series(models, scoring, KEY + ["week_start_date"])
     return raw.select(*KEY, "week_start_date", round_half_even("prediction").alias(TARGET))
 
 
-def lagged_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lagged_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: dict[str, forest.ForestParams] | None = None,
+    default: forest.ForestParams = LAGGED_FOREST,
+) -> DataFrame:
     """Flagship job: per-city forests on lagged features, smoothed, in template form.
 
-    Writes the fitted models, the raw predictions and one header CSV in
+    ``settings`` holds the forest settings of single cities; the others use
+    ``default``.  Writes the fitted models, the raw predictions and one header CSV in
     city-then-week order under ``out_dir`` (overwritten on rerun) and returns
     the CSV read back.
     """
     out_dir = out_dir or run_dir(spark, "lagged_forecast")
     train = lagged_training(spark, data_dir)
-    scoring = lagged_scoring(spark, data_dir)
+    scoring = lagged_scoring(spark, data_dir, training_means(train))
     _, scored = forest.fit_and_score_per_series(
         train,
         {"predictions": scoring},
         LAGGED_PREDICTORS,
         TARGET,
-        lambda _city: LAGGED_FOREST,
+        lambda city: (settings or {}).get(city, default),
         out_dir,
         KEY + ["week_start_date"],
         model_dir=os.path.join(out_dir, "models"),

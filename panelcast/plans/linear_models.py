@@ -93,7 +93,7 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(kind: str, m: linear.Moments):
     if kind == "ols":
-        return linear.solve_ols(m)
+        return linear.solve_ols(m, min_norm=True)
     return linear.solve_lasso(m, LASSO_ALPHA)
 
 
@@ -343,7 +343,7 @@ def holdout_forecast_linear(spark: SparkSession, data_dir: str, out_dir: str | N
 def pooled_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the pooled table, scoring every clean scoring week (rounded half to even)."""
     table = stable(tables.pooled_training_table(spark, data_dir))
-    b0, beta = linear.solve_ols(linear.collect_moments(table, POOLED_PREDICTORS, TARGET))
+    b0, beta = linear.solve_ols(linear.collect_moments(table, POOLED_PREDICTORS, TARGET), min_norm=True)
     means = table.agg(*[F.avg(c).alias(c) for c in POOLED_PREDICTORS])
     scoring = impute_with(inputs.clean_scoring(spark, data_dir), means, POOLED_PREDICTORS)
     pred = linear.linear_expression(POOLED_PREDICTORS, b0, beta)
