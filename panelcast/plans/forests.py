@@ -1,23 +1,24 @@
 """Forest jobs: the lagged per-city forecast, seasonal holdouts, pooled models.
 
-Per-city forests are separate MLlib fits (see ``operators.forest``); pooled
-forests are one distributed fit over the checkpointed modelling table.
+Per-city forests are fitted in one grouped job (see ``operators.series_forest``);
+pooled forests are one distributed fit over the checkpointed modelling table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import KEY, LAGGED_PREDICTORS, POOLED_PREDICTORS, SEASONAL_FEATURES, TARGET
 from panelcast.functions.numeric import round_half_even, truncate
 from panelcast.operators import features as feat
-from panelcast.operators import forest
+from panelcast.operators import forest, series_forest
 from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_with
@@ -28,15 +29,26 @@ from panelcast.plans.linear_models import N_FOLDS, summarise_folds
 from panelcast.session import run_dir, stable
 from panelcast.sources import sinks
 
-# Per-city lagged forests.  The project grew 751 to 840 trees of depth 65-76
-# on two cities; these settings keep one fit per city cheap on many cities.
-LAGGED_FOREST = forest.ForestParams(num_trees=40, max_depth=6, max_features="onethird", min_samples_leaf=3, seed=11)
+# Lagged forests: the settings of single cities, and those of all others.
+LAGGED_FOREST = forest.ForestParams(
+    num_trees=840, max_depth=65, max_features="120", min_samples_split=70, min_samples_leaf=3, seed=11
+)
+LAGGED_BY_CITY = {
+    "iq": forest.ForestParams(
+        num_trees=751, max_depth=76, max_features="10", min_samples_split=4, min_samples_leaf=45, seed=11
+    )
+}
 
-# Seasonal absolute-error forests (the project's shallow preset is 200 trees of depth 6).
-SEASONAL_FOREST = forest.ForestParams(num_trees=100, max_depth=6, max_features="all", seed=5)
+# Seasonal forests with median leaves, likewise.
+SEASONAL_FOREST = forest.ForestParams(num_trees=200, max_depth=6, max_features="all", seed=5)
+SEASONAL_BY_CITY = {
+    "iq": forest.ForestParams(
+        num_trees=20, max_depth=6, max_features="all", min_samples_leaf=0.005, min_weight_fraction_leaf=0.1, seed=5
+    )
+}
 
 # The two tuned presets compared per city.
-SHALLOW_PRESET = forest.ForestParams(num_trees=200, max_depth=6, max_features="all", seed=5)
+SHALLOW_PRESET = SEASONAL_FOREST
 DEEP_PRESET = forest.ForestParams(
     num_trees=840, max_depth=65, max_features="10", min_samples_split=70, min_samples_leaf=3, seed=5
 )
@@ -74,26 +86,21 @@ def lagged_scoring(spark: SparkSession, data_dir: str, means: DataFrame) -> Data
     return stable(fill_from_means(tables.scoring_lagged_features(spark, data_dir), means))
 
 
-def fit_lagged_models(train: DataFrame, model_dir: str | None = None) -> dict:
-    """One forest per city on its lagged training rows; saved under ``model_dir`` when given."""
-    models = forest.fit_per_series(train, LAGGED_PREDICTORS, TARGET, lambda _city: LAGGED_FOREST)
-    if model_dir is not None:
-        save_models(models, model_dir)
-    return models
-
-
-def save_models(models: dict, model_dir: str, parallelism: int = 8) -> None:
-    def save(item):
-        city, model = item
-        model.write().overwrite().save(os.path.join(model_dir, f"city={city}"))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(save, models.items()))
+def fit_lagged_models(
+    train: DataFrame,
+    model_dir: str,
+    settings: Mapping[str, forest.ForestParams] = LAGGED_BY_CITY,
+    default: forest.ForestParams = LAGGED_FOREST,
+) -> DataFrame:
+    """One forest per city on its lagged training rows, as a table stored in ``model_dir``."""
+    models = series_forest.fit_forests(train, LAGGED_PREDICTORS, TARGET, default, settings)
+    models.write.mode("overwrite").parquet(model_dir)
+    return train.sparkSession.read.schema(models.schema).parquet(model_dir)
 
 
-def lagged_predictions(models: dict, scoring: DataFrame) -> DataFrame:
+def lagged_predictions(models: DataFrame, scoring: DataFrame) -> DataFrame:
     """Rounded (half to even), unsmoothed predictions of every scoring row with a model."""
-    raw = forest.predict_per_series(models, scoring, KEY + ["week_start_date"])
+    raw = series_forest.predict(models, scoring, LAGGED_PREDICTORS, KEY + ["week_start_date"])
     return raw.select(*KEY, "week_start_date", round_half_even("prediction").alias(TARGET))
 
 
@@ -101,7 +108,7 @@ def lagged_forecast(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: dict[str, forest.ForestParams] | None = None,
+    settings: Mapping[str, forest.ForestParams] = LAGGED_BY_CITY,
     default: forest.ForestParams = LAGGED_FOREST,
 ) -> DataFrame:
     """Flagship job: per-city forests on lagged features, smoothed, in template form.
@@ -114,17 +121,10 @@ def lagged_forecast(
     out_dir = out_dir or run_dir(spark, "lagged_forecast")
     train = lagged_training(spark, data_dir)
     scoring = lagged_scoring(spark, data_dir, training_means(train))
-    _, scored = forest.fit_and_score_per_series(
-        train,
-        {"predictions": scoring},
-        LAGGED_PREDICTORS,
-        TARGET,
-        lambda city: (settings or {}).get(city, default),
-        out_dir,
-        KEY + ["week_start_date"],
-        model_dir=os.path.join(out_dir, "models"),
-    )
-    predicted = scored["predictions"].select(*KEY, "week_start_date", round_half_even("prediction").alias(TARGET))
+    models = fit_lagged_models(train, os.path.join(out_dir, "models"), settings, default)
+    predictions = os.path.join(out_dir, "predictions")
+    lagged_predictions(models, scoring).write.mode("overwrite").parquet(predictions)
+    predicted = spark.read.parquet(predictions)
     smoothed = predicted.select(*KEY, win.smooth(TARGET, 3).alias(TARGET))
     result = fill_template(inputs.template(spark, data_dir), smoothed)
     path = sinks.write_forecast_csv(result, out_dir)
@@ -146,29 +146,28 @@ def _eligible(split: DataFrame) -> DataFrame:
     return counts.where((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
 
 
-def seasonal_forests(split: DataFrame, params, scores: dict, out_dir: str) -> dict[str, DataFrame]:
-    """Per-city median-leaf forests on the train part; predictions for each score table."""
+def seasonal_models(
+    split: DataFrame, default: forest.ForestParams, settings: Mapping[str, forest.ForestParams] | None = None
+) -> DataFrame:
+    """Per-city median-leaf forests on the training part of the cities that also have test rows."""
     train = split.where(F.col("split") == "train").join(_eligible(split).select("city"), "city", "left_semi")
-    _, scored = forest.fit_and_score_per_series(
-        train, scores, SEASONAL_FEATURES, TARGET, lambda _c: params, out_dir, KEY, leaf_median=True
-    )
-    return scored
+    return stable(series_forest.fit_forests(train, SEASONAL_FEATURES, TARGET, default, settings, median=True))
 
 
-def _holdout_mae(split: DataFrame, predictions: DataFrame) -> DataFrame:
+def _holdout_mae(split: DataFrame, models: DataFrame) -> DataFrame:
     test = split.where(F.col("split") == "test")
-    scored = test.join(predictions, KEY)
+    scored = series_forest.predict(models, test, SEASONAL_FEATURES, ["city", TARGET])
     return scored.groupBy("city").agg(F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae"))
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _holdout_report(split: DataFrame, models: DataFrame) -> DataFrame:
+    return _eligible(split).join(_holdout_mae(split, models), "city").select("city", "train_rows", "test_rows", "mae")
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: absolute-error forest on seasonal features, fitted on 67%, MAE on the rest."""
-    out_dir = out_dir or run_dir(spark, "holdout_evaluation")
     split = seasonal_split(spark, data_dir)
-    scored = seasonal_forests(split, SEASONAL_FOREST, {"test": split.where(F.col("split") == "test")}, out_dir)
-    return _eligible(split).join(_holdout_mae(split, scored["test"]), "city").select(
-        "city", "train_rows", "test_rows", "mae"
-    )
+    return _holdout_report(split, seasonal_models(split, SEASONAL_FOREST, SEASONAL_BY_CITY))
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,29 +175,23 @@ def holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "holdout_forecast")
     split = seasonal_split(spark, data_dir)
     scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir, SEASONAL_INPUTS))
-    scored = seasonal_forests(
-        split, SEASONAL_FOREST, {"test": split.where(F.col("split") == "test"), "scoring": scoring}, out_dir
-    )
-    report = _eligible(split).join(_holdout_mae(split, scored["test"]), "city")
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_mae"))
-    forecasts = scored["scoring"].select(*KEY, truncate("prediction").alias(TARGET))
+    models = seasonal_models(split, SEASONAL_FOREST, SEASONAL_BY_CITY)
+    _holdout_report(split, models).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_mae"))
+    scored = series_forest.predict(models, scoring, SEASONAL_FEATURES, KEY)
+    forecasts = stable(scored.select(*KEY, truncate("prediction").alias(TARGET)))
     result = fill_template(inputs.template(spark, data_dir), forecasts)
     sinks.write_indexed_csv(result, out_dir)
     return result
 
 
-def compare_forest_presets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_forest_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: holdout MAE of the shallow and deep absolute-error presets, and which is better."""
-    from pyspark.sql import Window
-
-    out_dir = out_dir or run_dir(spark, "compare_forest_presets")
     split = seasonal_split(spark, data_dir)
-    test = split.where(F.col("split") == "test")
-    results = []
-    for name, params in [("shallow", SHALLOW_PRESET), ("deep", DEEP_PRESET)]:
-        scored = seasonal_forests(split, params, {"test": test}, os.path.join(out_dir, name))
-        results.append(_holdout_mae(split, scored["test"]).withColumn("preset", F.lit(name)))
-    both = results[0].unionByName(results[1])
+    shallow, deep = (
+        _holdout_mae(split, seasonal_models(split, params)).withColumn("preset", F.lit(name))
+        for name, params in (("shallow", SHALLOW_PRESET), ("deep", DEEP_PRESET))
+    )
+    both = stable(shallow.unionByName(deep))
     w = Window.partitionBy("city")
     best = F.min("mae").over(w)
     ties = F.count_if(F.col("mae") == best).over(w)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import POOLED_PREDICTORS, TARGET
-from panelcast.operators import forest, linear
+from panelcast.operators import forest, linear, series_forest
 from panelcast.plans import linear_models, tables
 
 
@@ -147,7 +147,40 @@ def test_forest_learns_planted_signal(spark):
     pred = model.transform(df).select(F.avg(F.abs(F.col("target") - F.col("prediction")))).first()[0]
     base = float(np.abs(pdf.target - pdf.target.mean()).mean())
     assert pred < base / 3
-    per = forest.fit_per_series(df, ["x1", "x2", "noise"], "target", lambda _c: params, order="t")
-    assert sorted(per) == ["a", "b"]
-    med = forest.median_leaf_predictions(per, df, df, ["city", "t"], "target").toPandas()
-    assert len(med) == n and med.prediction.between(pdf.target.min(), pdf.target.max()).all()
+    models = series_forest.fit_forests(df, ["x1", "x2", "noise"], "target", params, median=True, order=("t",))
+    own = series_forest.predict(models, df, ["x1", "x2", "noise"], ["city", "t", "target"]).toPandas()
+    assert len(own) == n and own.prediction.between(pdf.target.min(), pdf.target.max()).all()
+    assert (own.prediction - own.target).abs().mean() < base / 3
+
+
+def test_series_keep_their_own_settings_and_codes(spark):
+    """One tree of depth 1 equals the best single cut; an equal target, a small share as leaf size, codes with zeros."""
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 20, 120).astype(float)
+    y = np.where(x > 12, 40.0, 3.0)
+    rows = [("0012", i, a, b) for i, (a, b) in enumerate(zip(x.tolist(), y.tolist()))]
+    rows += [("12", i, a, 7.0) for i, a in enumerate(x.tolist())] + [("iq", i, a, b) for i, (a, b) in enumerate(zip(x.tolist(), y.tolist()))]
+    df = spark.createDataFrame(rows, "city string, t int, x double, target double")
+    settings = {"iq": forest.ForestParams(num_trees=130, max_depth=9, min_samples_leaf=0.6)}
+    models = series_forest.fit_forests(df, ["x"], "target", forest.ForestParams(num_trees=5, max_depth=1), settings, order=("t",)).cache()
+    trees = {c: g["roots"].map(len).sum() for c, g in models.toPandas().groupby("city")}
+    assert trees == {"0012": 5, "12": 5, "iq": 130}
+    got = series_forest.predict(models, df, ["x"], ["city", "t", "target"]).toPandas()
+    assert (got[got.city != "iq"].prediction == got[got.city != "iq"].target).all()
+    assert got[got.city == "iq"].prediction.nunique() == 1  # no cut leaves 60% of the rows on both sides
+
+
+def test_first_cut_is_the_best_of_all():
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(0, 15, (90, 4)).astype(float), rng.integers(0, 50, 90).astype(float)
+    params = forest.ForestParams(max_depth=1, min_samples_leaf=5)
+    feature, threshold, _, _ = series_forest.grow_tree(*series_forest.binned(x, 32), y, params, False, np.random.default_rng(2))
+    drawn = np.random.default_rng(2).integers(0, 90, 90)
+    x, y = x[drawn], y[drawn]
+
+    def error(f, cut):
+        sides = y[x[:, f] <= cut], y[x[:, f] > cut]
+        return sum(((s - s.mean()) ** 2).sum() for s in sides) if min(map(len, sides)) >= 5 else math.inf
+
+    least = min(error(f, c + 0.5) for f in range(4) for c in range(14))
+    assert math.isclose(error(feature[0], threshold[0]), least, rel_tol=1e-9)
