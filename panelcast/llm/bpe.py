@@ -42,18 +42,18 @@ from pairs
 
 # Contracts one pair of each word in each step: the leftmost of those with the minimum rank.
 ENCODE_SQL = """
-with recursive state(word, tokens) as (
-  select word, list(token order by pos) from start group by word
+with recursive state(word, tokens) using key (word) as (
+  select word, tokens from start
   union all
   (with pairs as (
-     select word, tokens, unnest(tokens[:-2]) as first, unnest(tokens[2:]) as second, generate_subscripts(tokens[2:], 1) as i
+     select word, unnest(tokens[:-2]) as first, unnest(tokens[2:]) as second, generate_subscripts(tokens[2:], 1) as i
      from state where len(tokens) > 1),
    best as (
-     select p.word, any_value(p.tokens) as tokens, min(m.merged::bigint << 32 | p.i) as found
+     select p.word, min(m.merged::bigint << 32 | p.i) as found
      from pairs p join merges m using (first, second) group by p.word)
    select word, tokens[:(found & 4294967295) - 1] || [(found >> 32)::integer] || tokens[(found & 4294967295) + 2:]
-   from best))
-select word, arg_min(tokens, len(tokens)) as ids from state group by word order by word
+   from best join state using (word)))
+select tokens as ids from state order by word
 """
 
 # For long words: equal tokens in fewer steps, and only the newest row of each position is kept.
@@ -112,13 +112,15 @@ class Codec:
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids (little-endian unsigned 32-bit) of words, the longest one last."""
-        length = np.array([len(w) for w in words])
-        pos = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        start = pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), length), "pos": pos.astype(np.int32),
-            "token": self.byte_ids[np.frombuffer(b"".join(words), np.uint8)],
-        })
-        ids = self._run(ENCODE_LONG_SQL if len(words[-1]) > LONG else ENCODE_SQL, start=start)["ids"].combine_chunks()
+        ends = np.cumsum([0, *map(len, words)])
+        word, token = np.arange(len(words), dtype=np.int32), self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        if len(words[-1]) > LONG:
+            length = np.diff(ends)
+            pos = np.arange(len(token)) - np.repeat(ends[:-1], length)
+            sql, start = ENCODE_LONG_SQL, {"word": np.repeat(word, length), "pos": pos.astype(np.int32), "token": token}
+        else:
+            sql, start = ENCODE_SQL, {"word": word, "tokens": pa.ListArray.from_arrays(ends.astype(np.int32), token)}
+        ids = self._run(sql, start=pa.table(start))["ids"].combine_chunks()
         flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
         first = ends[0]
         return [flat[a - first : b - first] for a, b in zip(ends, ends[1:])]
