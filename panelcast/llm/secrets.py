@@ -36,12 +36,24 @@ RULES = (
     # Shorter runs would be dropped anyway, and leaving them out here changes no other match.
     Rule("hex", "", r"[0-9a-f]{16,}", 16),
 )
+_KEY_LINE, _KEY_END = "-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", "-----END (?:[A-Z]+ )?PRIVATE KEY-----"
+#: What stands between the lines of a key, also in quoted, indented or escaped ones, and its header lines.
+_BETWEEN = r"""(?:[\s>#*|"',;+]|\\++[nrt])*+"""
+_KEY_HEADERS = rf"(?:{_BETWEEN}[A-Z][A-Za-z]*+-[A-Za-z-]++:\s?[^\s\\]*+)*+"
+_KEY_TEXT = r"[A-Za-z0-9+/=\\]"
+#: A private key up to its END line, whatever breaks its lines; without that line, as far as its base64 text goes.
+_PRIVATE_KEY = (
+    rf"{_KEY_LINE}{_KEY_HEADERS}(?:{_BETWEEN}{_KEY_TEXT}{{16,}}+(?:[^-]++|-(?!----))*+{_KEY_END}"
+    rf"|{_BETWEEN}{_KEY_TEXT}*+{_BETWEEN}{_KEY_END}"
+    rf"|(?:{_BETWEEN}{_KEY_TEXT}{{16,}}+)++(?:{_BETWEEN}{_KEY_TEXT}++)?+"
+    rf"|{_BETWEEN}{_KEY_TEXT}++\s*+$)?+"
+)
 #: Credentials with formats of their own.
 FORMAT_RULES = (
     Rule("github", "", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("google", "", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
-    Rule("private_key", "", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", 1),
+    Rule("private_key", "", _PRIVATE_KEY, 1),
     Rule("slack", "", r"xox[abprs]-[A-Za-z0-9-]+", 15),
 )
 

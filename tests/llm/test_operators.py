@@ -157,6 +157,21 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[1]["text"] == 'x é [secret]" y' and clean[2]["text"] == "password: short" and clean[4]["text"] is None
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Made-up key material, not a real key.
+    lines = ["MIIE" + "Ab3/+xYz" * 7 + "Qr5=", "k9Zt" * 16, "Lm4w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [
+        "\n".join([begin, *lines, end]), "\r\n".join([begin, *headers, *lines, end]), "\n".join([begin, *headers, *lines]), " ".join([begin, *lines, end]),
+        "\\n".join([begin, *headers, *lines, end]), "\n> ".join([begin, *lines]), "\n".join([begin, lines[0] * 3000, end]), f"{begin}\nLm4w==\n{end}", f"{begin}\nMIIEv",
+    ]
+    rows = [(i, f"before {key}") for i, key in enumerate(keys)] + [(100, f"A file starts with {begin} and so on."), (101, f"{keys[0]}\nafter {keys[0]}")]
+    clean = by_id(secrets.redact(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert {clean[i]["text"] for i in range(len(keys))} == {"before [secret]"}
+    assert clean[100]["text"] == "A file starts with [secret] and so on." and clean[101]["text"] == "[secret]\nafter [secret]"
+
+
 def test_trigram_queries_hold_for_matches():
     assert secrets.trigram_query("[0-9a-f]{16,}") == {frozenset()}
     assert secrets.trigram_query("ab?cde[xy]+") == {frozenset({"abc", "bcd", "cde"}), frozenset({"acd", "cde"})}
