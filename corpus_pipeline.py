@@ -7,7 +7,7 @@ one stage at most. All but the last stage return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import bpe, decontaminate, near_duplicates, quality, secrets
@@ -15,29 +15,37 @@ from panelcast.llm.records import shared_folder
 from panelcast.llm.texts import vocabulary_file
 
 
-def _only(docs: DataFrame, judged: DataFrame, keep: Column) -> DataFrame:
-    """The documents whose identifier was judged fit; a null identifier counts as one like any other."""
-    fit = judged.where(keep).select(F.col("doc_id").alias("fit"))
-    return docs.join(fit, F.col("doc_id").eqNullSafe(F.col("fit")), "left_semi")
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each whole row in one column beside its text, so that a judgement stays with its row whatever the identifier."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the count limits and consist mostly of content lines."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = quality.fit_line_model(*quality.labelled_sample(docs, labels))
-    return _only(docs, quality.verdicts(quality.assess(docs, model)), F.col("kept"))
+    return quality.verdicts(quality.assess(_rows(docs), model, id_col="row")).where("kept").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest identifier."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _only(docs, groups, F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, that with the smallest identifier.
+
+    Rows are told apart by a number of their own: identifiers may be null or shared by different texts.
+    """
+    path = shared_folder(spark, "numbered-documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(numbered, id_col="row_number").join(numbered.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_number")).select("row_number")
+    return numbered.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    passages = decontaminate.find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _only(docs, decontaminate.contamination(passages), ~F.col("contaminated"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    passages = decontaminate.find_benchmark_passages(_rows(docs), benchmark, id_col="row")
+    return decontaminate.contamination(passages).where("not contaminated").select("row.*")
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
