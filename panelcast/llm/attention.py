@@ -6,12 +6,15 @@ counts. Windows overlap: each holds as many ids of context as ids that it scores
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 CLASSES, WIDTH, OWN, STRIDE = 64, 16, 1024, 8
 SEEN = 2 * STRIDE
+#: Columns of the profiles by which ids are put into classes.
+PROFILE = 128
 
 
 @dataclass(frozen=True)
@@ -26,15 +29,18 @@ class Vocabulary:
         return OWN + CLASSES
 
 
-def group_ids(sequences: list[np.ndarray], size: int, rounds: int = 8) -> Vocabulary:
-    """Put ids that follow similar ids into common classes, by k-means on their predecessors."""
-    flat = np.concatenate([np.zeros(1, np.int64), *sequences])
-    counts = np.bincount(flat[1:], minlength=size)
+def profile_columns(counts: np.ndarray) -> np.ndarray:
+    """The column that each id has in the profiles of its successors: frequent ids have their own, others share the last."""
+    columns = np.full(len(counts), PROFILE - 1)
+    columns[np.argsort(-counts, kind="stable")[: PROFILE - 1]] = np.arange(min(len(counts), PROFILE - 1))
+    return columns
+
+
+def group_ids(counts: np.ndarray, profile: np.ndarray, rounds: int = 8) -> Vocabulary:
+    """Put ids that follow similar ids into common classes, by k-means on how often each column's ids precede them."""
+    size = len(counts)
     frequent = np.argsort(-counts, kind="stable")
-    before = np.full(size, 127)
-    before[frequent[:127]] = np.arange(127)
-    profile = np.bincount(flat[1:] * 128 + before[flat[:-1]], minlength=size * 128).reshape(size, 128).astype(np.float32)
-    profile = np.sqrt(profile / np.maximum(1, counts)[:, None])
+    profile = np.sqrt(profile / np.maximum(1, counts)[:, None]).astype(np.float32)
     centre = profile[frequent[:CLASSES]].copy()
     met = frequent[: np.count_nonzero(counts)]  # the others have no profile and share the last class
     classes = np.full(size, CLASSES - 1)
@@ -131,18 +137,19 @@ class AttentionModel:
             "distance": np.bincount(_OFFSET[_CAUSAL], d_score.sum(0)[_CAUSAL], SEEN),
         }
 
-    def fit(self, given: np.ndarray, target: np.ndarray, batch: int = 512, rate: float = 0.01, seed: int = 0) -> AttentionModel:
-        """One pass of stochastic gradient steps (Adam) over the windows in random order."""
+    def fit(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 512, rate: float = 0.01, seed: int = 0) -> int:
+        """One pass of stochastic gradient steps (Adam) over the windows of each part in random order; returns their number."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        order = np.random.default_rng(seed).permutation(len(given))
-        steps = -(-len(order) // batch)
-        for step in range(1, steps + 1):
-            rows = order[(step - 1) * batch : step * batch]
-            speed = rate * (1 - 0.9 * step / steps)
-            for k, g in self.gradients(given[rows], target[rows]).items():
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                square[k] = 0.99 * square[k] + 0.01 * g**2
-                change = speed * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                self.weights[k] = (self.weights[k] + change).astype(np.float32)
-        return self
+        draw, step = np.random.default_rng(seed), 0
+        for given, target in parts:
+            order = draw.permutation(len(given))
+            for at in range(0, len(order), batch):
+                rows = order[at : at + batch]
+                step += 1
+                for k, g in self.gradients(given[rows], target[rows]).items():
+                    mean[k] = 0.9 * mean[k] + 0.1 * g
+                    square[k] = 0.99 * square[k] + 0.01 * g**2
+                    change = rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                    self.weights[k] = (self.weights[k] + change).astype(np.float32)
+        return step

@@ -1,7 +1,8 @@
 """Score documents with a language model: a causal self-attention model over subword ids, beside word frequencies.
 
-Counts of words and ids cover every training document. The attention weights are fitted on a bounded sample of
-the training documents. A text's score is the sum over its ids, and one end, of the probability of the id's class
+Counts, the classes of ids and the attention weights are learned from every training document. The weights are fitted
+in rounds: each task goes on from the common weights over its share of the texts, and the results are averaged.
+A text's score is the sum over its ids, and one end, of the probability of the id's class
 given up to 15 earlier ids and of the id's share of its class.
 """
 
@@ -16,17 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.attention import AttentionModel, group_ids, windows
+from panelcast.llm.attention import PROFILE, AttentionModel, Vocabulary, group_ids, profile_columns, windows
 from panelcast.llm.records import encoder
 from panelcast.llm.texts import slices
 
-#: Training documents that the attention weights are fitted on.
-SAMPLE_ROWS = 2_000
+#: Shares of the training documents after each of which the tasks' weights are averaged.
+ROUNDS = 8
 #: Frequent words whose counts are sent to every task; counts of the others are joined.
 FREQUENT_WORDS = 100_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
 _BATCH = 1024
+#: Weights are added up as whole multiples of this part, so that the order of the tasks makes no difference.
+_PART = 2.0**-24
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -83,6 +86,48 @@ def _sequences(ids: list[bytes], width: str, end: int) -> list[np.ndarray]:
     return [np.append(np.frombuffer(x, width).astype(np.int64), end) for x in ids]
 
 
+def _profiles(encoded: DataFrame, width: str, size: int, columns: np.ndarray) -> np.ndarray:
+    """How often an id of each column precedes each id or end, over all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + 1) * PROFILE, np.int64)
+        for part in slices(batches, "ids", 1 << 20):
+            ids = np.concatenate(_sequences(part.column("ids").to_pylist(), width, size))
+            np.add.at(total, ids * PROFILE + columns[np.append(size, ids[:-1])], 1)
+        cells = np.flatnonzero(total)
+        for at in range(0, len(cells), 100_000):
+            yield pa.RecordBatch.from_pydict({"cell": cells[at : at + 100_000], "n": total[cells[at : at + 100_000]]})
+
+    # At most one row for each cell of the table reaches the driver.
+    found = encoded.select("ids").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros((size + 1) * PROFILE, np.float32)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(size + 1, PROFILE)
+
+
+def _fitted(encoded: DataFrame, width: str, size: int, groups: Vocabulary) -> AttentionModel:
+    """The attention model after one pass over all texts."""
+    model = AttentionModel()
+    for turn in range(ROUNDS):
+
+        def run(batches: Iterator[pa.RecordBatch], rate: float = 0.01 * (1 - 0.9 * turn / ROUNDS)) -> Iterator[pa.RecordBatch]:
+            parts = (_sequences(x.column("ids").to_pylist(), width, size) for x in slices(batches, "ids", 1 << 20))
+            steps = model.fit((windows(x, groups)[:2] for x in parts), rate=rate)
+            if steps:
+                values = np.concatenate([*(w.ravel() for w in model.weights.values()), np.ones(1)]).astype(float)
+                yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "total": np.rint(values * steps / _PART).astype(np.int64)})
+
+        share = encoded.where(F.pmod(F.xxhash64("id", "ids"), F.lit(ROUNDS)) == turn).select("ids")
+        found = share.mapInArrow(run, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+        if found.num_rows:
+            total = np.empty(found.num_rows)
+            total[found["place"].to_numpy()] = found["total"].to_numpy()
+            ends = np.cumsum([w.size for w in model.weights.values()])
+            means = np.split((total / total[-1]).astype(np.float32), ends)
+            model.weights = {k: x.reshape(w.shape) for (k, w), x in zip(model.weights.items(), means)}
+    return model
+
+
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text, learning from those for which `held_out` is false.
 
@@ -102,11 +147,10 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
 
     encoded = _encoded(given, vocabulary).checkpoint()
     training = encoded.where("not held_out")
-    sample = [bytes(r["ids"]) for r in training.select("ids", "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()]
-    sequences = _sequences(sample, width, size)
-    groups = group_ids(sequences, size + 1)
-    model = AttentionModel().fit(*windows(sequences, groups)[:2])
-    id_counts = _id_counts(training, width, size) + 0.1
+    id_counts = _id_counts(training, width, size)
+    groups = group_ids(id_counts, _profiles(training, width, size, profile_columns(id_counts)))
+    model = _fitted(training, width, size, groups)
+    id_counts += 0.1
     share = np.log10(id_counts / np.bincount(groups.classes, id_counts)[groups.classes])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm import bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
+from panelcast.llm import attention, bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
 from panelcast.llm.texts import pieces, vocabulary_file
 
 PROSE = "The quick brown fox jumps over the lazy dog while seven wizards brew strong coffee near the old stone bridge. "
@@ -186,9 +186,19 @@ def test_scores_learn_from_training_texts(spark):
     assert found[29]["train_tokens"] == 29 * (4 * len(PROSE.split()) + 1)
 
 
-def test_attention_gradients():
-    from panelcast.llm import attention
+def test_classes_and_weights_learn_from_every_text(spark):
+    ids = [np.array([i % 50, i % 7, i], "<u2") for i in range(3000)]
+    encoded = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "id long, ids binary").repartition(3)
+    counts = language_model._id_counts(encoded, "<u2", 3000)
+    profile = language_model._profiles(encoded, "<u2", 3000, attention.profile_columns(counts))
+    assert (profile.sum(1) == counts).all() and counts[:3000].min() > 0 and counts[3000] == 3000
+    groups = attention.group_ids(counts, profile)
+    seen, target, _ = attention.windows([np.append(x, 3000).astype(int) for x in ids], groups)
+    before, after = (m.log_probabilities(seen, target).sum() for m in (attention.AttentionModel(), language_model._fitted(encoded, "<u2", 3000, groups)))
+    assert after > before
+
 
+def test_attention_gradients():
     model = attention.AttentionModel(1)
     model.weights = {k: v.astype(float) for k, v in model.weights.items()}
     ids = np.arange(attention.OWN)
