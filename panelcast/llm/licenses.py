@@ -23,12 +23,36 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Notices and licence texts with markup, by label.
+_BSD_BEGIN = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met <<any 1>> redistributions of source code must retain the above copyright notice this"
+    " list of conditions and the following disclaimer <<any 1>> redistributions in binary form must reproduce the above"
+    " copyright notice this list of conditions and the following disclaimer in the documentation and or other materials"
+    " provided with the distribution"
+)
+_BSD_ADVERTISING = (
+    " <<any 1>> all advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement this product includes software developed by <<any 20>>"
+)
+_BSD_NAMES = (
+    " <<any 1>> neither the name <<optional>> of <<end>> <<any 15>> nor the names of <<any 10>> contributors may be used to endorse or promote"
+    " products derived from this software without specific prior written permission"
+)
+_BSD_END = (
+    " this software is provided by <<any 15>> as is and any express or implied warranties including but not limited to the"
+    " implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<any 15>>"
+    " be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to"
+    " procurement of substitute goods or services loss of use data or profits or business interruption however caused and on"
+    " any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any"
+    " way out of the use of this software even if advised of the possibility of such damage"
+)
+
+#: Notices, and whole licence texts, with markup, by label. Names of owners and numbers of clauses may vary.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license <<optional>> version <<end>> 2.0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted"
-    " provided that the following conditions are met <<any 3>> redistributions of source code must retain the"
-    " above copyright notice this list of conditions and the following disclaimer",
+    "bsd-2-clause": _BSD_BEGIN + _BSD_END,
+    "bsd-3-clause": _BSD_BEGIN + _BSD_NAMES + _BSD_END,
+    "bsd-4-clause": _BSD_BEGIN + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END,
     "cc-by-4.0": "cc by <<optional>> license <<end>> 4.0",
     "cc-by-nc-4.0": "cc by nc <<optional>> license <<end>> 4.0",
     "cc-by-sa-4.0": "cc by sa <<optional>> license <<end>> 4.0",
@@ -37,8 +61,15 @@ TEMPLATES = {
     "gpl-3.0": "gnu general public license <<optional>> as published by the free software foundation <<end>>"
     " <<optional>> either <<end>> version 3",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and"
-    " associated documentation files <<optional>> the software <<end>> to deal in <<any 2>> software without"
-    " restriction",
+    " associated documentation files the software to deal in the software without restriction including without"
+    " limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and"
+    " to permit persons to whom the software is furnished to do so subject to the following conditions the above copyright"
+    " notice and this permission notice <<optional>> including the next paragraph <<end>> shall be included in all copies"
+    " or substantial portions of the software the software is provided as is without warranty of any kind express or"
+    " implied including but not limited to the warranties of merchantability fitness for a particular purpose and"
+    " noninfringement in no event shall <<any 15>> be liable for any claim damages or other liability whether in an action"
+    " of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in"
+    " the software",
 }
 
 States = frozenset[int]

@@ -123,6 +123,50 @@ def test_license_markup():
     assert not any(automaton.matches(licenses.folded_words(t)) for t in refused)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization. """
+NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission. """
+
+
+@pytest.mark.parametrize(("label", "text", "old", "new"), [
+    ("mit-text", MIT, "THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED"),
+    ("bsd-2-clause", BSD.format(""), "SUCH DAMAGE", "ANY DAMAGE"),
+    ("bsd-3-clause", BSD.format("3. " + NAMES), "prior written permission", "prior permission"),
+    ("bsd-4-clause", BSD.format("3. " + ADVERTISING + "4. " + NAMES), "must display", "may display"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "2.0", "1.1"),
+    ("cc-by-4.0", "CC BY 4.0", "4.0", "3.0"),
+    ("cc-by-nc-4.0", "CC BY-NC 4.0", "NC", "ND"),
+    ("cc-by-sa-4.0", "CC BY-SA 4.0", "SA", "ND"),
+    ("gpl-2.0", "GNU General Public License version 2", "General", "Lesser General"),
+    ("gpl-3.0", "GNU General Public License version 3", "General", "Affero General"),
+])
+def test_altered_license_has_no_label(label, text, old, new):
+    automaton = licenses.TemplateAutomaton(licenses.TEMPLATES)
+    assert [m[0] for m in automaton.matches(licenses.folded_words(text))] == [label]
+    assert old in text and not automaton.matches(licenses.folded_words(text.replace(old, new)))
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>Head &amp; line</h1><p>First  one,<br>with <b>bold</b> text.
