@@ -38,6 +38,10 @@ ASIDE_WORDS = set(
     " disqus footer masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn such a name into one of a layout or state, as in has-sidebar or comments-open.
+LAYOUT_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "layout"}
+#: Elements that hold the whole page or its main text, whatever their names say.
+WHOLE = {"html", "body", "main", "article"}
 #: Part of the best path's ratio that a path outside its container must reach.
 NEAR = 0.5
 
@@ -53,6 +57,12 @@ class _Path:
         return (self.chars - self.linked) * (1 + self.marks) / len(self.blocks)
 
 
+def _beside(names: str) -> bool:
+    """Whether class, id or role names mark a part beside the main text."""
+    words = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return any(x & ASIDE_WORDS and not x & LAYOUT_WORDS for x in words)
+
+
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of linked text of each block, in page order, without parts marked as aside."""
     stack: list[tuple[str, str, bool]] = []
@@ -99,8 +109,8 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                     stack.pop()
             names = " ".join("".join(x) for x in NAMES.findall(tag[3])).lower()
             inside = any(x in ("article", "main") for x, _, _ in stack)
-            aside = name in ASIDE or (name == "header" and not inside) or not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", names))
-            stack.append((name, f"{name}.{names}" if names else name, aside or bool(stack and stack[-1][2])))
+            aside = name in ASIDE or (name == "header" and not inside) or (name not in WHOLE and _beside(names))
+            stack.append((name, f"{name}.{names}" if names else name, name != "main" and (aside or bool(stack and stack[-1][2]))))
 
 
 def main_text(page: str) -> str:

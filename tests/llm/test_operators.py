@@ -167,6 +167,13 @@ def test_altered_license_has_no_label(label, text, old, new):
     assert old in text and not automaton.matches(licenses.folded_words(text.replace(old, new)))
 
 
+@pytest.mark.parametrize("names", ["single has-sidebar", "no-sidebar", "post comments-open", "notice"])
+def test_layout_names_do_not_hide_the_page(names):
+    for page in ("<body class='{}'><p>Text, and more.</p></body>", "<body><article class='{}'><p>Text, and more.</p></article></body>"):
+        assert html_text.main_text(page.format(names)) == "Text, and more."
+    assert html_text.main_text("<body><div class='layout has-sidebar'><p>Text, and more.</p><div class='left-sidebar'>Other.</div></div></body>") == "Text, and more."
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>Head &amp; line</h1><p>First  one,<br>with <b>bold</b> text.
