@@ -2,7 +2,8 @@
 
 Text blocks are grouped by their path of block elements from the root. Each path has a ratio of text and
 punctuation to the number of its blocks, less what stands in links. Ratios are smoothed over neighbouring paths
-in page order; the best path's container and every path near its ratio make up the content.
+in page order. The content is the article or main element around the best paths, or else what holds them all,
+and every path near the best one's ratio.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.texts import slices
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？]")
 
 #: Elements whose content is not text, elements without content, and elements that begin a text block.
@@ -42,7 +44,12 @@ ASIDE_WORDS = set(
 LAYOUT_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "layout"}
 #: Elements that hold the whole page or its main text, whatever their names say.
 WHOLE = {"html", "body", "main", "article"}
-#: Part of the best path's ratio that a path outside its container must reach.
+#: Elements that are parts of a text and never all of it.
+PARTS = set(
+    "p h1 h2 h3 h4 h5 h6 section header ul ol li dl dt dd blockquote pre figure figcaption address details summary"
+    " table caption thead tbody tfoot tr".split()
+)
+#: Part of the best path's ratio that other paths must reach to count as main text by themselves.
 NEAR = 0.5
 
 
@@ -63,17 +70,17 @@ def _beside(names: str) -> bool:
     return any(x & ASIDE_WORDS and not x & LAYOUT_WORDS for x in words)
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Path, text and length of linked text of each block, in page order, without parts marked as aside."""
-    stack: list[tuple[str, str, bool]] = []
+def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+    """Path, places of its elements' tags, text and length of linked text of each block, without parts marked as aside."""
+    stack: list[tuple[str, str, bool, int]] = []
     parts: list[str] = []
     linked = at = 0
     in_link = False
 
-    def block() -> tuple[tuple[str, ...], str, int] | None:
+    def block() -> tuple[tuple[str, ...], tuple[int, ...], str, int] | None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not (stack and stack[-1][2]):
-            return tuple(name for _, name, _ in stack), text, linked
+            return tuple(x[1] for x in stack), tuple(x[3] for x in stack), text, linked
         return None
 
     while True:
@@ -98,7 +105,7 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name in BLOCK and tag[1]:
-            if any(name == x for x, _, _ in stack):
+            if any(name == x[0] for x in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name in BLOCK:
@@ -107,17 +114,31 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             for group in SIBLINGS:
                 if name in group and stack and stack[-1][0] in group:
                     stack.pop()
-            names = " ".join("".join(x) for x in NAMES.findall(tag[3])).lower()
-            inside = any(x in ("article", "main") for x, _, _ in stack)
-            aside = name in ASIDE or (name == "header" and not inside) or (name not in WHOLE and _beside(names))
-            stack.append((name, f"{name}.{names}" if names else name, name != "main" and (aside or bool(stack and stack[-1][2]))))
+            found = [(kind.lower(), "".join(x).lower()) for kind, *x in NAMES.findall(tag[3])]
+            inside = any(x[0] in ("article", "main") for x in stack)
+            aside = name in ASIDE or (name == "header" and not inside) or (name not in WHOLE and any(_beside(x) for _, x in found))
+            # An id belongs to one element only, and would keep parts of one kind apart.
+            names = "" if name in WHOLE else " ".join(x for kind, x in found if kind != "id")
+            stack.append((name, f"{name}.{names}" if names else name, name != "main" and (aside or bool(stack and stack[-1][2])), tag.start()))
+
+
+def _container(best: tuple[str, ...], strong: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> tuple[str, ...]:
+    """Path of the article or main element around the strong blocks, else around the best path, else of what holds them all."""
+    common = strong[0][0][: len(commonprefix([places[:-1] for _, places in strong]))]
+    for path in (common, best):
+        for whole in ("article", "main"):
+            if whole in path:
+                return path[: path.index(whole) + 1]
+    while common and common[-1].split(".")[0] in PARTS:
+        common = common[:-1]
+    return common
 
 
 def main_text(page: str) -> str:
     """The main text of a page: its blocks in order, joined by one space; empty if there is none."""
     found = list(_blocks(page))
     paths: dict[tuple[str, ...], _Path] = {}
-    for i, (names, text, linked) in enumerate(found):
+    for i, (names, _, text, linked) in enumerate(found):
         path = paths.setdefault(names, _Path())
         path.chars += len(text)
         path.linked += min(linked, len(text))
@@ -128,17 +149,18 @@ def main_text(page: str) -> str:
     raw = [p.ratio() for p in paths.values()]
     smooth = [(2 * x + a + b) / 4 for a, x, b in zip([raw[0], *raw], raw, [*raw[1:], raw[-1]])]
     best = max(range(len(raw)), key=raw.__getitem__)
-    container = list(paths)[best][:-1]
+    strong = [found[i][:2] for path, ratio in zip(paths.values(), raw) if ratio >= NEAR * raw[best] for i in path.blocks]
+    container = _container(list(paths)[best], strong)
     # Without a container of its own, the text shares one with everything else on the page.
     own = any(name.split(".")[0] not in ("html", "body") for name in container)
     chosen = [
         i
         for (names, path), ratio in zip(paths.items(), smooth)
         if (own and names[: len(container)] == container) or ratio >= NEAR * smooth[best]
-        or (not own and path.linked * 2 <= path.chars and names[-1][:1] in "hp")
+        or (not own and path.linked * 2 <= path.chars)
         for i in path.blocks
     ]
-    return " ".join(found[i][1] for i in sorted(chosen))
+    return " ".join(found[i][2] for i in sorted(chosen))
 
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

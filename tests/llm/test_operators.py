@@ -167,6 +167,17 @@ def test_altered_license_has_no_label(label, text, old, new):
     assert old in text and not automaton.matches(licenses.folded_words(text.replace(old, new)))
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><p>Short start.</p><ul>{}</ul><blockquote>Quoted.</blockquote></article>",
+    "<main><section id=a><h2>Head</h2><p>Short start.</p></section><section id=b><ul>{}</ul></section><section id=c><p>Quoted.</p></section></main>",
+    "<div class=top><a href=x>Home</a></div><div class=story><h1>Head</h1><p>Short start.</p><ul>{}</ul><blockquote><p>Quoted.</p></blockquote></div><div class=end><a href=y>Next</a></div>",
+])
+def test_page_text_keeps_lists_quotes_and_short_sections(page):
+    items = [f"Point {i} is a full sentence, with a comma." for i in range(9)]
+    found = html_text.main_text(f"<html><body>{page.format(''.join(f'<li>{x}</li>' for x in items))}</body></html>")
+    assert " ".join(["Head Short start.", *items, "Quoted."]) in found
+
+
 @pytest.mark.parametrize("names", ["single has-sidebar", "no-sidebar", "post comments-open", "notice"])
 def test_layout_names_do_not_hide_the_page(names):
     for page in ("<body class='{}'><p>Text, and more.</p></body>", "<body><article class='{}'><p>Text, and more.</p></article></body>"):
