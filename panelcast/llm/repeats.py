@@ -3,7 +3,8 @@
 Every window of `LENGTH` bytes is assigned to its anchor, the shorter string inside it with the least hash, so
 equal windows have equal anchors wherever they stand. Neighbouring windows with one anchor form a segment. Only
 segments whose anchor occurs in several documents are looked at further; equal segments are merged before their
-windows are sorted, and the first document of each window decides what the others lose.
+windows are sorted, and the first document of each window decides what the others lose. Where an anchor has very many
+windows, as a common phrase in ever new surroundings, they are dealt by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from panelcast.llm.texts import id_and_text, slices
 LENGTH, ANCHOR = 50, 16
 #: Windows that are sorted together, unless one anchor alone has more.
 SORTED_WINDOWS = 1_000_000
+#: Windows of one anchor from which on they are no longer judged in one task.
+CROWDED_WINDOWS = 100_000
 _ODD = np.random.default_rng(3).integers(0, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -96,6 +99,36 @@ def _judged(segments: DataFrame, kind: str) -> DataFrame:
     return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"segment binary, owner {kind}, earlier binary")
 
 
+def _judged_by_window(segments: DataFrame, kind: str) -> DataFrame:
+    """The same for anchors with any number of windows, with `key` for the segment: each window finds its first document by its hash."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "segment", 1 << 18):
+            hashes = [window_hashes(t).view(np.int64) for t in part.column("segment").to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(hashes)), [len(h) for h in hashes]))
+            place = np.concatenate([np.arange(len(h)) for h in hashes])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key").take(rows), part.column("owner").take(rows), pa.array(place), pa.array(np.concatenate(hashes))],
+                names=["key", "owner", "place", "hash"],
+            )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks = []
+            for n, places in zip(batch.column("n").to_pylist(), batch.column("places").to_pylist()):
+                mask = np.zeros(n, bool)
+                mask[np.array(places or (), np.int64)] = True
+                masks.append(np.packbits(mask).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("owner"), pa.array(masks, pa.binary())], names=["key", "owner", "earlier"])
+
+    distinct = segments.groupBy("segment").agg(F.min("id").alias("owner")).withColumn("key", F.md5("segment"))
+    windows = distinct.mapInArrow(spread, f"key string, owner {kind}, place long, hash long")
+    first = windows.groupBy("hash").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
+    places = windows.join(first, "hash").where("first < owner").groupBy("key").agg(F.collect_list("place").alias("places"))
+    counted = distinct.select("key", "owner", (F.length("segment") - LENGTH + 1).alias("n"))
+    return counted.join(places, "key", "left").mapInArrow(pack, f"key string, owner {kind}, earlier binary")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller identifier.
 
@@ -152,7 +185,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = found.groupBy("anchor").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x < y").select("anchor")
     wanted = found.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     segments = given.join(wanted, "id").mapInArrow(cut, f"id {kind}, start long, anchor long, segment binary").checkpoint()
-    judged = _judged(segments, kind).select(F.md5("segment").alias("key"), "owner", "earlier")
+    windows = F.sum(F.length("segment") - LENGTH + 1)
+    crowded = F.broadcast(segments.groupBy("anchor").agg(windows.alias("n")).where(F.col("n") > CROWDED_WINDOWS).select("anchor").checkpoint())
+    judged = _judged(segments.join(crowded, "anchor", "left_anti"), kind).select(F.md5("segment").alias("key"), "owner", "earlier")
+    judged = judged.union(_judged_by_window(segments.join(crowded, "anchor", "left_semi"), kind))
     # A later document loses all windows of a segment; the segment's first document only those of earlier ones.
     places = segments.select(
         "id", "start", (F.length("segment") - LENGTH + 1).alias("n"), F.md5("segment").alias("key")

@@ -71,15 +71,25 @@ def test_damaged_record_is_refused():
         records.payload_at(bytes(record), 0)
 
 
-def test_repeats_equal_brute_force(docs):
+def check_repeats(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = {b for p in range(len(data) - 49) if seen.setdefault(data[p : p + 50], i) < i for b in range(p, p + 50)}
         assert found[i]["kept"] == bytes(b for p, b in enumerate(data) if p not in gone)
         assert found[i]["n_removed"] == len(gone)
 
 
+def test_repeats_equal_brute_force(docs):
+    check_repeats(docs, TEXTS)
+
+
+def test_common_phrase_in_ever_new_surroundings_is_not_judged_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_WINDOWS", 200)
+    texts = [f"{i * 7919:060d} {PROSE[: 40 + i]} {i * 104729:060d}" for i in range(30)] + TEXTS
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_near_duplicates_join_copies_only(spark):
     words = [f"w{i}" for i in range(60)]
     edited = [*words[:30], "other", *words[31:]]
