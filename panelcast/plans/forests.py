@@ -53,9 +53,9 @@ DEEP_PRESET = forest.ForestParams(
     num_trees=840, max_depth=65, max_features="10", min_samples_split=70, min_samples_leaf=3, seed=5
 )
 
-# Pooled forests: 200 trees for the comparison, 300 for the pooled forecast.
-COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=8, max_features="onethird", seed=3)
-POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=8, max_features="onethird", seed=3)
+# Pooled forests: 200 trees for the comparison, 300 for the pooled forecast, as deep as MLlib allows.
+COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
+POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
 
 
 def training_means(train: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def test_feature_importances(spark, small_dir):
     values = [r["importance"] for r in rows]
     assert values == sorted(values, reverse=True) and min(values) >= 0 and sum(values) <= 1 + 1e-9
     assert {r["feature"] for r in rows} <= set(POOLED_PREDICTORS)
+
+
+def test_pooled_forests_use_every_feature_and_full_depth(spark):
+    for params in (forests.COMPARISON_FOREST, forests.POOLED_FOREST):
+        fitted_by = forests.pooled_forest_pipeline(params).getStages()[-1]
+        assert (fitted_by.getMaxDepth(), fitted_by.getFeatureSubsetStrategy()) == (30, "all")
