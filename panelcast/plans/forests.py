@@ -57,6 +57,9 @@ DEEP_PRESET = forest.ForestParams(
 COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
 POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
 
+# Rows of a pooled table up to which a task can hold all of them and grow trees on them.
+TASK_ROWS = 50_000
+
 
 def training_means(train: DataFrame) -> DataFrame:
     """Each city's mean of every lagged predictor; the row without a city holds the means over all cities."""
@@ -221,30 +224,44 @@ def pooled_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(os.path.join(out_dir, "forecast"))
 
 
-def _forest_fold_errors(table: DataFrame, params: forest.ForestParams) -> DataFrame:
-    """Per fold: MAE of a forest fitted on the other nine folds (fits run concurrently)."""
-    folds = list(range(N_FOLDS))
+def _train_errors(table: DataFrame, pred) -> DataFrame:
+    err = F.col(TARGET) - pred
+    return table.agg(F.avg(F.abs(err)).alias("train_mae"), F.sqrt(F.avg(err * err)).alias("train_rmse"))
 
-    def fit(f):
-        model = forest.fit_forest(table.where(F.col("fold") != f), POOLED_PREDICTORS, TARGET, params)
-        scored = model.transform(table.where(F.col("fold") == f))
-        return scored.agg(F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae")).first()["mae"], f
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = [(f, float(m)) for m, f in pool.map(fit, folds)]
-    return table.sparkSession.createDataFrame(rows, "fold int, mae double")
+def _grouped_fold_forests(table: DataFrame, params: forest.ForestParams) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Errors on all rows, errors per fold, and importances, from forests that grow side by side in one job."""
+    scored, shares = series_forest.cross_validate(table, "fold", N_FOLDS, POOLED_PREDICTORS, TARGET, params, KEY)
+    scored = scored.withColumnRenamed("y", TARGET)
+    train = _train_errors(scored.where("held_out < 0"), F.col("prediction"))
+    folds = scored.where("held_out >= 0").groupBy(F.col("held_out").alias("fold"))
+    return train, folds.agg(F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae")), shares
 
 
-def _train_errors(table: DataFrame, pred) -> DataFrame:
-    err = F.col(TARGET) - pred
-    return table.agg(F.avg(F.abs(err)).alias("train_mae"), F.sqrt(F.avg(err * err)).alias("train_rmse"))
+def _distributed_fold_forests(table: DataFrame, params: forest.ForestParams) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same as `_grouped_fold_forests`, with each forest fitted by MLlib over the whole cluster."""
+    spark = table.sparkSession
 
+    def fit(fold: int) -> tuple[int, float]:
+        model = forest.fit_forest(table.where(F.col("fold") != fold), POOLED_PREDICTORS, TARGET, params)
+        scored = model.transform(table.where(F.col("fold") == fold))
+        return fold, scored.agg(F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae")).first()["mae"]
 
-def _forest_report(table: DataFrame, params: forest.ForestParams):
     model = forest.fit_forest(table, POOLED_PREDICTORS, TARGET, params)
-    scored = model.transform(table)
-    train = _train_errors(scored, F.col("prediction"))
-    return model, summarise_folds(train, _forest_fold_errors(table, params))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        folds = spark.createDataFrame(list(pool.map(fit, range(N_FOLDS))), "fold int, mae double")
+    shares = spark.createDataFrame(forest.importances(model, POOLED_PREDICTORS), "feature string, importance double")
+    return _train_errors(model.transform(table), F.col("prediction")), folds, shares
+
+
+def forest_report(table: DataFrame, params: forest.ForestParams, task_rows: int = TASK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Training errors with the summary of the fold errors (one row), and the importance of every predictor.
+
+    Up to ``task_rows`` rows, all eleven forests grow in one grouped job; beyond, each is a distributed fit.
+    """
+    grouped = table.count() <= task_rows
+    train, folds, shares = (_grouped_fold_forests if grouped else _distributed_fold_forests)(table, params)
+    return summarise_folds(train, folds), shares
 
 
 def _mean_fold_errors(table: DataFrame) -> DataFrame:
@@ -264,12 +281,11 @@ def _linear_rows(table: DataFrame, kind: str):
     return linear_report(table, kind, with_rmse=True)
 
 
-def forest_feature_table(model, spark: SparkSession) -> DataFrame:
-    pairs = forest.importances(model, POOLED_PREDICTORS)
-    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))[:10]
-    return spark.createDataFrame(
-        [(f, v, i + 1) for i, (f, v) in enumerate(ranked)], "feature string, importance double, rank int"
-    )
+def top_features(shares: DataFrame, k: int = 10) -> DataFrame:
+    """The k most important predictors with their rank; equal ones by name."""
+    best = shares.orderBy(F.desc("importance"), "feature").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))  # over k rows
+    return best.select("feature", "importance", rank.cast("int").alias("rank"))
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -288,14 +304,14 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         _linear_rows(table, "ols").withColumn("model", F.lit("ols")),
         _linear_rows(table, "lasso").withColumn("model", F.lit("lasso")),
     ]
-    model, forest_row = _forest_report(table, COMPARISON_FOREST)
+    forest_row, shares = forest_report(table, COMPARISON_FOREST)
     parts.append(forest_row.withColumn("model", F.lit("forest")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
     report = report.select("model", "train_mae", "train_rmse", "cv_mean", "cv_median", "cv_std", "cv_min", "cv_max")
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    forest_feature_table(model, spark).write.mode("overwrite").parquet(os.path.join(out_dir, "top_features"))
+    top_features(shares).write.mode("overwrite").parquet(os.path.join(out_dir, "top_features"))
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
@@ -303,7 +319,7 @@ def forest_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled 200-tree forest: training MAE and ten-fold CV summary."""
     from panelcast.plans.linear_models import pooled_with_folds
 
-    _, row = _forest_report(pooled_with_folds(spark, data_dir), COMPARISON_FOREST)
+    row, _ = forest_report(pooled_with_folds(spark, data_dir), COMPARISON_FOREST)
     return row.drop("train_rmse")
 
 
@@ -311,4 +327,5 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten predictors with the largest share of the pooled forest's impurity reduction."""
     table = stable(tables.pooled_training_table(spark, data_dir))
     model = forest.fit_forest(table, POOLED_PREDICTORS, TARGET, COMPARISON_FOREST)
-    return forest_feature_table(model, spark)
+    shares = spark.createDataFrame(forest.importances(model, POOLED_PREDICTORS), "feature string, importance double")
+    return top_features(shares)

@@ -174,7 +174,7 @@ def test_first_cut_is_the_best_of_all():
     rng = np.random.default_rng(8)
     x, y = rng.integers(0, 15, (90, 4)).astype(float), rng.integers(0, 50, 90).astype(float)
     params = forest.ForestParams(max_depth=1, min_samples_leaf=5)
-    feature, threshold, _, _ = series_forest.grow_tree(*series_forest.binned(x, 32), y, params, False, np.random.default_rng(2))
+    feature, threshold, *_ = series_forest.grow_tree(*series_forest.binned(x, 32), y, params, False, np.random.default_rng(2))
     drawn = np.random.default_rng(2).integers(0, 90, 90)
     x, y = x[drawn], y[drawn]
 
@@ -184,3 +184,33 @@ def test_first_cut_is_the_best_of_all():
 
     least = min(error(f, c + 0.5) for f in range(4) for c in range(14))
     assert math.isclose(error(feature[0], threshold[0]), least, rel_tol=1e-9)
+
+
+def test_folds_are_predicted_without_their_own_rows(spark):
+    """The target is 100 in fold 2 only, so a forest that misses fold 2 never predicts more than the other folds hold."""
+    rows = [(i, i % 3, float(i % 7), float(i % 5), 100.0 if i % 3 == 2 else float(i % 7)) for i in range(210)]
+    table = spark.createDataFrame(rows, "t int, fold int, x double, noise double, target double")
+    params = forest.ForestParams(num_trees=60, max_depth=30)
+    scored, shares = series_forest.cross_validate(table, "fold", 3, ["x", "noise"], "target", params, ["t"])
+    got = scored.toPandas()
+    assert got.groupby("held_out").size().to_dict() == {-1: 210, 0: 70, 1: 70, 2: 70}
+    assert sorted(got[got.held_out < 0].y) == sorted(r[-1] for r in rows)
+    unseen = got[got.held_out == 2]
+    assert (unseen.y == 100).all() and unseen.prediction.max() <= 6
+    share = {r["feature"]: r["importance"] for r in shares.collect()}
+    assert abs(sum(share.values()) - 1) < 1e-9 and set(share) == {"x", "noise"}
+
+
+def test_both_ways_to_compare_forests_agree(spark):
+    from panelcast.functions.columns import POOLED_PREDICTORS
+    from panelcast.plans import forests
+
+    rng = np.random.default_rng(3)
+    rows = [(f"c{i % 4}", 2000, i, i % 10, *map(float, x), float(5 * x[0] + x[1])) for i, x in enumerate(rng.random((400, 19)))]
+    names = ["city", "year", "weekofyear", "fold", *POOLED_PREDICTORS[2:], "total_cases"]
+    table = spark.createDataFrame(rows, names).cache()
+    params = forest.ForestParams(num_trees=20, max_depth=8, seed=1)
+    (grouped, first), (distributed, second) = (forests.forest_report(table, params, task_rows=n) for n in (400, 399))
+    a, b = grouped.first(), distributed.first()
+    assert abs(a["cv_mean"] - b["cv_mean"]) < 0.15 * b["cv_mean"] and a["train_mae"] < a["cv_mean"]
+    assert [forests.top_features(s).first()["feature"] for s in (first, second)] == [POOLED_PREDICTORS[2]] * 2
