@@ -41,20 +41,20 @@ from panelcast.operators.windows import (
 )
 
 
-def add_lags_and_trim(df: DataFrame, n_lags: int = N_LAGS, keep=None) -> DataFrame:
+def add_lags_and_trim(df: DataFrame, n_lags: int = N_LAGS, keep=None, series: str | list[str] = "city") -> DataFrame:
     """Add ``<c>_lag_k`` for k = 1..n_lags and drop each series' first n_lags rows.
 
     ``keep``, when given, is a boolean column selecting the rows to keep
     instead of the positional trim (used when history rows were prepended).
     ``_pos`` is the row's 1-based position among the kept rows of its series.
     """
-    w = series_window()
+    w = series_window(series)
     kept = (F.col("_rn") > n_lags) if keep is None else keep
     lagged = df.select(
         "*",
-        *lag_columns(LAGGED, n_lags, lag_name),
+        *lag_columns(LAGGED, n_lags, lag_name, series),
         F.row_number().over(w).alias("_rn"),
-        *([] if keep is None else [F.sum(keep.cast("int")).over(running()).alias("_kept_so_far")]),
+        *([] if keep is None else [F.sum(keep.cast("int")).over(running(series)).alias("_kept_so_far")]),
     )
     pos = (F.col("_rn") - n_lags) if keep is None else F.col("_kept_so_far")
     out = lagged.where(kept).withColumn("_pos", pos).drop("_rn")
@@ -83,39 +83,54 @@ def lagged_feature_columns() -> list[str]:
     return MEASUREMENTS + lags + rolls
 
 
+def lagged_features(sparse_dropped: DataFrame) -> DataFrame:
+    """Lags, trimmed warm-up rows and rolling statistics of the joined, sparse-dropped table, with their gaps.
+
+    A row's features depend on earlier rows of its city only.
+    """
+    return add_rolling(add_lags_and_trim(sparse_dropped.select(*KEY, "week_start_date", *MEASUREMENTS, TARGET)))
+
+
 def lagged_feature_set(sparse_dropped: DataFrame) -> DataFrame:
     """Training features per city from the joined, sparse-dropped table.
 
     Order matters: lag, trim, roll, then fill with the city's means over the
     trimmed rows.  The target is never lagged or filled.
     """
-    base = sparse_dropped.select(*KEY, "week_start_date", *MEASUREMENTS, TARGET)
-    trimmed = add_rolling(add_lags_and_trim(base))
-    return impute_mean_by(trimmed, lagged_feature_columns())
+    return impute_mean_by(lagged_features(sparse_dropped), lagged_feature_columns())
 
 
-def history_for_scoring(filled_training: DataFrame, n: int = N_LAGS) -> DataFrame:
+def _dated(series: str | list[str]) -> list[str]:
+    """Key, week start and further series columns."""
+    return [*dict.fromkeys([*KEY, *([series] if isinstance(series, str) else series)]), "week_start_date"]
+
+
+def history_for_scoring(filled_training: DataFrame, n: int = N_LAGS, series: str | list[str] = "city") -> DataFrame:
     """Each city's last n forward-filled training rows without the label."""
-    return last_rows(filled_training, n).select(*KEY, "week_start_date", *MEASUREMENTS)
+    return last_rows(filled_training, n, series).select(*_dated(series), *MEASUREMENTS)
 
 
-def prepend_history(history: DataFrame, scoring: DataFrame) -> DataFrame:
+def prepend_history(history: DataFrame, scoring: DataFrame, series: str | list[str] = "city") -> DataFrame:
     """History rows ahead of each city's forward-filled scoring rows (cities with history only)."""
-    s = forward_fill(scoring.select(*KEY, "week_start_date", *MEASUREMENTS), MEASUREMENTS)
-    with_history = s.join(history.select("city").distinct(), "city", "left_semi")
+    s = forward_fill(scoring.select(*_dated(series), *MEASUREMENTS), MEASUREMENTS, series)
+    with_history = s.join(history.select(series).distinct(), series, "left_semi")
     return history.withColumn("is_history", F.lit(True)).unionByName(
         with_history.withColumn("is_history", F.lit(False))
     )
 
 
-def scoring_lagged_features(prepended: DataFrame) -> DataFrame:
-    """Lagged features of scoring rows, lags reaching into the prepended history.
+def known_scoring_features(prepended: DataFrame, series: str | list[str] = "city") -> DataFrame:
+    """Lags and rolling statistics of the scoring rows, with their gaps, lags reaching into the prepended history.
 
-    History rows are trimmed after the lags, then rolling statistics and the
-    city-mean fill use the scoring rows alone.
+    A row's features depend on it and on earlier rows only. History rows are trimmed after the lags, so the rolling
+    statistics use the scoring rows alone.
     """
-    trimmed = add_rolling(add_lags_and_trim(prepended, keep=~F.col("is_history")))
-    return impute_mean_by(trimmed.drop("is_history"), lagged_feature_columns())
+    return add_rolling(add_lags_and_trim(prepended, keep=~F.col("is_history"), series=series)).drop("is_history")
+
+
+def scoring_lagged_features(prepended: DataFrame, series: str | list[str] = "city") -> DataFrame:
+    """Features of the scoring rows, with gaps filled by the means of the city's scoring rows."""
+    return impute_mean_by(known_scoring_features(prepended, series), lagged_feature_columns(), series)
 
 
 def seasonal_feature_set(clean_features: DataFrame) -> DataFrame:

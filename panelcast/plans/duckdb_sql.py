@@ -407,3 +407,14 @@ SELECT city, count(*) AS n,
   CASE WHEN var_pop(x) > 0 THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) ELSE avg(y) END AS intercept,
   CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
 FROM both_present GROUP BY city"""
+
+# Only what had arrived at the start of 2009 (UTC) exists for this query.
+TRAINING_TABLE_AS_OF_SQL = DROP_SPARSE_ROWS_SQL.replace(
+    "WITH ",
+    """WITH weather_weekly AS (
+  SELECT * FROM main.weather_weekly WHERE received_at <= TIMESTAMPTZ '2009-01-01 00:00:00+00'
+), case_counts AS (
+  SELECT * FROM main.case_counts WHERE reported_at <= TIMESTAMPTZ '2009-01-01 00:00:00+00'
+), """,
+    1,
+)

@@ -22,6 +22,7 @@ from panelcast.operators import forest, series_forest
 from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_with
+from panelcast.operators.models import TASK_ROWS
 from panelcast.operators.joins import fill_template
 from panelcast.operators.features import SEASONAL_INPUTS
 from panelcast.plans import inputs, tables
@@ -57,24 +58,27 @@ DEEP_PRESET = forest.ForestParams(
 COMPARISON_FOREST = forest.ForestParams(num_trees=200, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
 POOLED_FOREST = forest.ForestParams(num_trees=300, max_depth=forest.MAX_DEPTH, max_features="all", seed=3)
 
-# Rows of a pooled table up to which a task can hold all of them and grow trees on them.
-TASK_ROWS = 50_000
 
+def training_means(train: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Each city's mean of every lagged predictor; rows without a city hold the means over all cities.
 
-def training_means(train: DataFrame) -> DataFrame:
-    """Each city's mean of every lagged predictor; the row without a city holds the means over all cities."""
-    return stable(train.rollup("city").agg(*[F.avg(c).alias(c) for c in LAGGED_PREDICTORS]))
+    With ``within``, both are taken for each value of these columns.
+    """
+    keys = [*within, "city"]
+    return stable(train.groupingSets([keys, list(within)], *keys).agg(*[F.avg(c).alias(c) for c in LAGGED_PREDICTORS]))
 
 
-def fill_from_means(rows: DataFrame, means: DataFrame) -> DataFrame:
+def fill_from_means(rows: DataFrame, means: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Fill gaps in the lagged predictors with the city's training mean, else with that over all cities.
 
     A predictor without any training value becomes 0.
     """
-    own = means.where("city is not null").select("city", *[F.col(c).alias(f"_own_{c}") for c in LAGGED_PREDICTORS])
-    overall = means.where("city is null").select(*[F.col(c).alias(f"_all_{c}") for c in LAGGED_PREDICTORS])
-    filled = {c: F.coalesce(c, f"_own_{c}", f"_all_{c}", F.lit(0.0)) for c in LAGGED_PREDICTORS}
-    return rows.join(own, "city", "left").join(F.broadcast(overall), how="left").withColumns(filled).select(*rows.columns)
+    own = means.where("city is not null").select(*within, "city", *[F.col(c).alias(f"_own_{c}") for c in LAGGED_PREDICTORS])
+    overall = means.where("city is null").select(*within, *[F.col(c).alias(f"_all_{c}") for c in LAGGED_PREDICTORS])
+    filled = {c: F.coalesce(c, f"_own_{c}", f"_all_{c}", F.lit(0.0)).cast(rows.schema[c].dataType) for c in LAGGED_PREDICTORS}
+    # One row, or one for each value of the columns within which means are taken.
+    both = rows.join(own, [*within, "city"], "left").join(F.broadcast(overall), list(within) or None, "left")
+    return both.withColumns(filled).select(*rows.columns)
 
 
 # ---------------------------------------------------------------- lagged per-city forecast
@@ -127,11 +131,14 @@ def lagged_forecast(
     models = fit_lagged_models(train, os.path.join(out_dir, "models"), settings, default)
     predictions = os.path.join(out_dir, "predictions")
     lagged_predictions(models, scoring).write.mode("overwrite").parquet(predictions)
-    predicted = spark.read.parquet(predictions)
+    return publish(spark.read.parquet(predictions), inputs.template(spark, data_dir), out_dir)
+
+
+def publish(predicted: DataFrame, template: DataFrame, out_dir: str) -> DataFrame:
+    """Smooth rounded predictions per city, put them into the template's slots and write one CSV; returns it read back."""
     smoothed = predicted.select(*KEY, win.smooth(TARGET, 3).alias(TARGET))
-    result = fill_template(inputs.template(spark, data_dir), smoothed)
-    path = sinks.write_forecast_csv(result, out_dir)
-    return sinks.read_forecast_csv(spark, path)
+    path = sinks.write_forecast_csv(fill_template(template, smoothed), out_dir)
+    return sinks.read_forecast_csv(template.sparkSession, path)
 
 
 # ---------------------------------------------------------------- seasonal holdout forests
@@ -326,6 +333,8 @@ def forest_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten predictors with the largest share of the pooled forest's impurity reduction."""
     table = stable(tables.pooled_training_table(spark, data_dir))
+    if table.count() <= TASK_ROWS:
+        whole = table.withColumn("fold", F.lit(0))
+        return top_features(series_forest.cross_validate(whole, "fold", 0, POOLED_PREDICTORS, TARGET, COMPARISON_FOREST, KEY)[1])
     model = forest.fit_forest(table, POOLED_PREDICTORS, TARGET, COMPARISON_FOREST)
-    shares = spark.createDataFrame(forest.importances(model, POOLED_PREDICTORS), "feature string, importance double")
-    return top_features(shares)
+    return top_features(spark.createDataFrame(forest.importances(model, POOLED_PREDICTORS), "feature string, importance double"))

@@ -43,5 +43,9 @@ def joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_sparse_rows(joined(spark, data_dir), JOINED_COLUMNS, MIN_PRESENT)
+    return training_table(read_table(spark, data_dir, "weather_weekly"), read_table(spark, data_dir, "case_counts"))
 
+
+def training_table(weather: DataFrame, cases: DataFrame) -> DataFrame:
+    """The joined, sparse-dropped table of a raw weather feed and raw case reports."""
+    return drop_sparse_rows(outer_join_labels(clean_feed(weather), clean_cases(cases)), JOINED_COLUMNS, MIN_PRESENT)

@@ -6,6 +6,8 @@ a lazy DataFrame derived from the clean inputs.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.plans import inputs
 from panelcast.operators.features import SEASONAL_INPUTS
+from panelcast.sources.readers import read_table
 
 FILLED = MEASUREMENTS + [TARGET]
 
@@ -33,6 +36,19 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.sparse_dropped(spark, data_dir)
 
 
+def training_table_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2009, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """The sparse-dropped table as it stood at a past moment, to reproduce a forecast made then.
+
+    Deliveries and reports that arrived later don't exist for it, so a week has the reading and the count that were
+    the latest at that moment. ``moment`` must name its time zone; the session's zone doesn't matter.
+    """
+    if moment.tzinfo is None:
+        raise ValueError("the moment needs a time zone")
+    until = F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
+    weather = read_table(spark, data_dir, "weather_weekly").where(F.col("received_at") <= until)
+    return inputs.training_table(weather, read_table(spark, data_dir, "case_counts").where(F.col("reported_at") <= until))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count per joined column before and after sparse rows are dropped."""
     before = imp.null_counts(inputs.joined(spark, data_dir), joins.JOINED_COLUMNS)
