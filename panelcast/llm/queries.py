@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
+from panelcast.llm import bpe, decontaminate, filter_audit, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -113,3 +113,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove long strings that an earlier document has, and return what remains of every document as a digest."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each source what five text filters remove in all their orders, and what good and toxic texts go with it."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = filter_audit.text_failures(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copy"))))
+    return filter_audit.audit(judged, filters, F.col("source"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
