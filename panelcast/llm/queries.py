@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, decontaminate, filter_audit, html_text, language_model, licenses, near_duplicates, quality, records, repeats, secrets
+from panelcast.llm import bpe, decontaminate, filter_audit, html_text, language_id, language_model, licenses, near_duplicates, periodic, quality, records, repeats, secrets
 from panelcast.llm.texts import vocabulary_file
 
 
@@ -123,3 +123,27 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = filter_audit.text_failures(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
     filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copy"))))
     return filter_audit.audit(judged, filters, F.col("source"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document the number of its periodic runs, the run with most periods, and digests of all runs and of what stays."""
+    found = periodic.find_runs(docs)
+    # Exponents are compared as exact fractions: lengths over periods, multiplied crosswise.
+    best = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a),
+    )
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the language of every document, having learned from four fifths of those with a known one."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.identify(docs, language_id.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
