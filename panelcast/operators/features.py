@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from panelcast.functions.columns import (
 )
 from panelcast.functions.numeric import quarter_flags
 from panelcast.operators.imputation import impute_mean_by, impute_mean_global
+from panelcast.operators.scan import exclusive_prefix_sum
 from panelcast.operators.windows import (
     add_trailing_stats,
     forward_fill,
@@ -157,3 +159,21 @@ def one_hot(df: DataFrame, categories: list[str], column: str = "city") -> DataF
     """Append one 0/1 column per learned category, named for it; unseen values give all zeros."""
     return df.select("*", *[F.col(column).eqNullSafe(v).cast("int").alias(v) for v in categories])
 
+
+def category_dictionary(df: DataFrame, column: str = "city") -> DataFrame:
+    """Each value of a category column with its ``index``: 0, 1, ... in the values' order."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_one", F.lit(1))
+    return exclusive_prefix_sum(values, column, "_one", "index").select(column, F.col("index").cast("double").alias("index"))
+
+
+def sparse_one_hot(df: DataFrame, dictionary: DataFrame, column: str = "city", out: str = "indicators") -> DataFrame:
+    """Add the 0/1 indicators of a category as one sparse vector, as wide as the dictionary; unseen values give all zeros.
+
+    The values stay in tables, whatever their number: only the width of the vectors reaches the driver.
+    """
+    width = dictionary.count()
+    indexed = df.join(dictionary, column, "left").withColumn("index", F.coalesce("index", F.lit(float(width))))
+    # The encoder takes its width from a table's largest index; the last one, of unseen values, has no place of its own.
+    widest = df.sparkSession.createDataFrame([(float(width),)], "index double")
+    encoder = OneHotEncoder(inputCol="index", outputCol=out, dropLast=True).fit(widest)
+    return encoder.transform(indexed).drop("index")

@@ -418,3 +418,17 @@ TRAINING_TABLE_AS_OF_SQL = DROP_SPARSE_ROWS_SQL.replace(
 ), """,
     1,
 )
+
+# One sequence of all cities: the same windows without the partition by city.
+SEASONAL_ACROSS_SQL = SEASONAL_ONLY_SQL.replace("PARTITION BY city ORDER BY week_start_date ROWS", "ORDER BY city, week_start_date ROWS")
+
+SCORING_RANGE_REPORT_SQL = BASE + f"""
+, seen AS (SELECT city, measurement, v FROM w_clean UNPIVOT (v FOR measurement IN ({MEASUREMENT_LIST}))),
+ranges AS (SELECT city, measurement, count(*) AS n, min(v) AS low, max(v) AS high, avg(v) AS mean FROM seen GROUP BY ALL),
+new AS (SELECT city, measurement, v FROM s_clean UNPIVOT INCLUDE NULLS (v FOR measurement IN ({MEASUREMENT_LIST})))
+SELECT x.city, x.measurement, COALESCE(any_value(r.n), 0) AS training_values, count(x.v) AS scoring_values,
+  any_value(r.low) AS training_min, any_value(r.high) AS training_max, any_value(r.mean) AS training_mean, avg(x.v) AS scoring_mean,
+  CASE WHEN any_value(r.n) > 0 THEN count(*) FILTER (x.v < r.low) END AS below,
+  CASE WHEN any_value(r.n) > 0 THEN count(*) FILTER (x.v > r.high) END AS above
+FROM new x LEFT JOIN ranges r USING (city, measurement) GROUP BY x.city, x.measurement
+"""

@@ -26,6 +26,7 @@ from panelcast.operators.models import TASK_ROWS
 from panelcast.operators.joins import fill_template
 from panelcast.operators.features import SEASONAL_INPUTS
 from panelcast.plans import inputs, tables
+from panelcast.plans.ingest import flag_template_problems
 from panelcast.plans.linear_models import N_FOLDS, summarise_folds
 from panelcast.session import run_dir, stable
 from panelcast.sources import sinks
@@ -126,6 +127,7 @@ def lagged_forecast(
     the CSV read back.
     """
     out_dir = out_dir or run_dir(spark, "lagged_forecast")
+    flag_template_problems(spark, data_dir, out_dir)
     train = lagged_training(spark, data_dir)
     scoring = lagged_scoring(spark, data_dir, training_means(train))
     models = fit_lagged_models(train, os.path.join(out_dir, "models"), settings, default)
@@ -183,6 +185,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Template weeks forecast by the holdout forests (no refit), truncated; writes an indexed CSV."""
     out_dir = out_dir or run_dir(spark, "holdout_forecast")
+    flag_template_problems(spark, data_dir, out_dir)
     split = seasonal_split(spark, data_dir)
     scoring = feat.seasonal_feature_set(inputs.clean_scoring(spark, data_dir, SEASONAL_INPUTS))
     models = seasonal_models(split, SEASONAL_FOREST, SEASONAL_BY_CITY)

@@ -375,4 +375,12 @@ def smoothed_linear_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return result
 
 
+def smoothed_forecast_across_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled linear forecasts smoothed as one sequence of all cities, so a city's first weeks take in the city before.
 
+    Slots without a forecast stay empty and are left out of the sequence. `smoothed_linear_forecast` keeps cities apart.
+    """
+    filled = stable(fill_template_linear(spark, data_dir))
+    present = filled.where(F.col(TARGET).isNotNull()).withColumn("_start", week_start("year", "weekofyear"))
+    smoothed = win.smooth_across(present, TARGET, 3, order="_start").select(*KEY, F.col(f"{TARGET}_smoothed").alias(TARGET))
+    return smoothed.unionByName(filled.where(F.col(TARGET).isNull()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import week_ordinal, week_start
-from panelcast.functions.columns import KEY, LAGGED, MEASUREMENTS, SEASONAL_AVERAGED, TARGET, rolling_mean_name, rolling_std_name
+from panelcast.functions.columns import KEY, LAGGED, MEASUREMENTS, SEASONAL_AVERAGED, SEASONAL_READINGS, TARGET, rolling_mean_name, rolling_std_name
 from panelcast.functions.numeric import quarter_flags
 from panelcast.operators import features as feat
 from panelcast.operators import imputation as imp
@@ -21,6 +21,7 @@ from panelcast.operators import splits
 from panelcast.operators import windows as win
 from panelcast.plans import inputs
 from panelcast.operators.features import SEASONAL_INPUTS
+from panelcast.session import stable
 from panelcast.sources.readers import read_table
 
 FILLED = MEASUREMENTS + [TARGET]
@@ -77,6 +78,17 @@ def one_hot_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.one_hot(table, feat.city_categories(table))
 
 
+def sparse_city_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each row's 1 among the city indicators, and their number: what sparse indicators hold.
+
+    Unlike `one_hot_cities` this has no column for each city, so it works for any number of them.
+    """
+    table = inputs.sparse_dropped(spark, data_dir)
+    encoded = feat.sparse_one_hot(table, feat.category_dictionary(table)).select(*KEY, "indicators")
+    parts = F.from_json(F.to_json(F.struct("indicators")), "indicators struct<size: int, indices: array<int>>")
+    return encoded.select(*KEY, parts["indicators"]["indices"][0].alias("indicator"), parts["indicators"]["size"].alias("indicators"))
+
+
 def impute_mean_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean features with gaps filled by all-city column means."""
     clean = inputs.clean_weather(spark, data_dir).select(*KEY, "week_start_date", *MEASUREMENTS)
@@ -100,6 +112,41 @@ def seasonal_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.seasonal_feature_set(inputs.clean_weather(spark, data_dir, SEASONAL_INPUTS))
 
 
+def seasonal_features_across_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal features with all cities as one sequence: means and fills run on from one city into the next.
+
+    This is how a table is treated that is never split by city. `seasonal_feature_set` keeps cities apart.
+    """
+    rows = inputs.clean_weather(spark, data_dir, SEASONAL_INPUTS).select(*KEY, "week_start_date", *SEASONAL_READINGS)
+    for c in SEASONAL_AVERAGED:
+        rows = stable(win.rolling_mean_across(rows, c, 5)).withColumnRenamed(f"{c}_mean_5", f"{c}_mv_avg")
+    values = SEASONAL_READINGS + [f"{c}_mv_avg" for c in SEASONAL_AVERAGED]
+    filled = imp.impute_mean_global(stable(win.forward_fill_across(rows, values)), values)
+    return filled.select(*KEY, "week_start_date", *values, *quarter_flags(F.col("week_start_date")))
+
+
+def scoring_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring city and measurement: how many readings lie outside the range of its training weeks.
+
+    A forest cannot extrapolate, so its forecasts for such weeks deserve less trust.
+    """
+    train, scoring = (
+        clean(spark, data_dir).unpivot("city", MEASUREMENTS, "measurement", "value") for clean in (inputs.clean_weather, inputs.clean_scoring)
+    )
+    seen = train.groupBy("city", "measurement").agg(
+        F.count("value").alias("training_values"), F.min("value").alias("training_min"),
+        F.max("value").alias("training_max"), F.avg("value").alias("training_mean"),
+    )
+    met = scoring.join(seen, ["city", "measurement"], "left")
+    known = F.first("training_min").isNotNull()
+    return met.groupBy("city", "measurement").agg(
+        F.coalesce(F.first("training_values"), F.lit(0)).alias("training_values"), F.count("value").alias("scoring_values"),
+        *[F.first(c).alias(c) for c in ("training_min", "training_max", "training_mean")], F.avg("value").alias("scoring_mean"),
+        F.when(known, F.count_if(F.col("value") < F.col("training_min"))).alias("below"),
+        F.when(known, F.count_if(F.col("value") > F.col("training_max"))).alias("above"),
+    )
+
+
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal features with the clean label of the same city-week."""
     return joins.lookup_labels(seasonal_feature_set(spark, data_dir), inputs.clean_labels(spark, data_dir))

@@ -13,7 +13,7 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output location")
-    return path.removeprefix("file:")
+    return path
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -116,3 +116,14 @@ def test_contiguous_fold_sizes(spark):
     first = folds.where("city = 'a'").select("fold").distinct().collect()
     assert {r["fold"] for r in first} == {0, 1}
     assert set(KEY) - set(["city"])
+
+
+def test_sparse_indicators_have_one_place_for_each_city(spark):
+    from panelcast.operators import features as feat
+
+    train = spark.createDataFrame([("b",), ("a",), ("c",), ("a",), (None,)], "city string")
+    new = spark.createDataFrame([("c", 1), ("a", 2), ("zz", 3), (None, 4), ("b", 5)], "city string, n int")
+    encoded = feat.sparse_one_hot(new, feat.category_dictionary(train))
+    assert {r["n"]: r["indicators"].toArray().tolist() for r in encoded.collect()} == {
+        1: [0, 0, 1], 2: [1, 0, 0], 3: [0, 0, 0], 4: [0, 0, 0], 5: [0, 1, 0]
+    }

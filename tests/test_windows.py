@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions.calendar import week_start
 from panelcast.operators import windows as win
 from panelcast.operators.imputation import impute_mean_by, impute_mean_global
 
@@ -136,3 +137,29 @@ def test_across_series_reaches_past_short_series(spark):
     df = panel(spark, {"a": [3, 6], "b": [9], "c": [12, 15]})
     out = win.rolling_mean_across(df, "x", 3, order="t")
     close(column(out, "x_mean_3", "c"), [9, 12])
+
+
+def test_ordered_scan_splits_codes_with_a_long_common_prefix(spark):
+    from panelcast.operators import scan
+
+    rows = spark.createDataFrame([(f"station-{i:05}", i % 7) for i in range(500)], "city string, n int")
+    blocked = scan.with_blocks(rows, "city", 8)
+    sizes = {r["_block"]: r["count"] for r in blocked.groupBy("_block").count().collect()}
+    assert len(sizes) == 8 and max(sizes.values()) < 150
+    total = 0
+    for r in scan.exclusive_prefix_sum(rows, "city", "n", "before", 8).orderBy("city").collect():
+        assert r["before"] == total
+        total += r["n"]
+
+
+def test_linear_forecasts_smoothed_across_cities(spark, small_dir):
+    from panelcast.plans import linear_models
+
+    filled = linear_models.fill_template_linear(spark, small_dir).toPandas()
+    found = linear_models.smoothed_forecast_across_cities(spark, small_dir).toPandas()
+    dates = spark.createDataFrame(filled[["city", "year", "weekofyear"]]).select("*", week_start("year", "weekofyear").alias("start")).toPandas()
+    rows = filled.merge(dates).dropna(subset=["total_cases"]).sort_values(["city", "start"])
+    values = rows.total_cases.tolist()
+    rows["wanted"] = [v if i < 2 else int((values[i - 2] + values[i - 1] + v) / 3) for i, v in enumerate(values)]
+    both = found.merge(rows[["city", "year", "weekofyear", "wanted"]], how="left")
+    assert len(both) == len(filled) and both.total_cases.equals(both.wanted)
