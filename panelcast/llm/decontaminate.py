@@ -178,3 +178,13 @@ def contamination(passages: DataFrame, share: float = 0.05) -> DataFrame:
     return passages.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share).cast("decimal(10,6)") * F.col("n_words"))
     )
+
+
+def remove_passages(passages: DataFrame, text_col: str = "text") -> DataFrame:
+    """Cut the hit words, each with what follows it up to the next word, out of the texts. All rows and columns stay."""
+    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+    text = F.col(text_col)
+    parts = F.split(text, f"(?<!{word})(?={word})")  # one for each word, after one for what precedes the first
+    first = F.when(text.rlike(f"^{word}"), 0).otherwise(1)
+    kept = F.filter(parts, lambda _, i: ~F.exists("spans", lambda s: (i - first >= s["start"]) & (i - first < s["end"])))
+    return passages.withColumn(text_col, F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(text))

@@ -140,11 +140,12 @@ def _places(parts: Column, rule: Rule) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES + FORMAT_RULES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES + FORMAT_RULES, id_col: str = "doc_id", text_col: str = "text", out: str = "secrets"
 ) -> DataFrame:
-    """Add `secrets` to the documents: start, end (code points, end exclusive) and kind of every match.
+    """Add the column `out` to the documents: start, end (code points, end exclusive) and kind of every match.
 
-    Sorted by start, then in the order of the rules. Null and empty texts have none. All rows and columns stay.
+    Sorted by start, then in the order of the rules. Null and empty texts have none. All rows and columns stay, but for
+    a column that has the name `out` already, which is replaced.
     """
     queries = {r.kind: trigram_query(r.lead + r.secret) for r in rules}
     indexed = {kind: query for kind, query in queries.items() if frozenset() not in query}
@@ -163,11 +164,12 @@ def find_secrets(
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))])
     ranked = F.transform(F.concat(*places), lambda p: F.struct(p["start"].alias("start"), order[p["kind"]].alias("rank"), p.alias("place")))
     secrets = F.transform(F.array_sort(ranked), lambda r: r["place"])
-    return given.select("row.*", F.coalesce(secrets, none).alias("secrets"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != out]
+    return given.select(*others, F.coalesce(secrets, none).alias(out))
 
 
-def redact(docs: DataFrame, mask: str = "[secret]", text_col: str = "text") -> DataFrame:
-    """Replace every place in `secrets` by the mask, overlapping ones once, and drop that column."""
+def redact(docs: DataFrame, mask: str = "[secret]", text_col: str = "text", found: str = "secrets") -> DataFrame:
+    """Replace every place in the column `found` by the mask, overlapping ones once, and drop that column."""
     text = F.col(f"`{text_col}`")
 
     def cut(state: Column, place: Column) -> Column:
@@ -176,5 +178,5 @@ def redact(docs: DataFrame, mask: str = "[secret]", text_col: str = "text") -> D
         return F.struct(F.greatest(state["at"], place["end"]).alias("at"), kept.alias("kept"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-    masked = F.aggregate("secrets", begin, cut, lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text))))
-    return docs.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(text)).drop("secrets")
+    masked = F.aggregate(found, begin, cut, lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text))))
+    return docs.withColumn(text_col, F.when(F.size(found) > 0, masked).otherwise(text)).drop(found)
