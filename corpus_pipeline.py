@@ -20,8 +20,15 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the count limits and consist mostly of content lines."""
+    """Documents that pass the count limits and consist mostly of content lines; null and empty texts don't."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = quality.fit_line_model(*quality.labelled_sample(docs, labels))
     return quality.verdicts(quality.assess(_rows(docs), model, id_col="row")).where("kept").select("row.*")
@@ -32,29 +39,35 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Rows are told apart by a number of their own: identifiers may be null or shared by different texts.
     """
-    path = shared_folder(spark, "numbered-documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    path, number = shared_folder(spark, "numbered-documents"), _unused(docs, "row_number")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicate_groups(numbered, id_col="row_number").join(numbered.select("row_number", "doc_id"), "row_number")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
-    kept = groups.groupBy("component_id").agg(first.alias("row_number")).select("row_number")
-    return numbered.join(kept, "row_number", "left_semi").drop("row_number")
+    groups = near_duplicates.near_duplicate_groups(numbered, id_col=number).join(numbered.select(number, "doc_id"), number)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
+    kept = groups.groupBy("component_id").agg(first.alias(number)).select(number)
+    return numbered.join(kept, number, "left_semi").drop(number)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a notable share of benchmark passages."""
+    """Documents without a notable share of benchmark passages; the passages that the others hold are cut out.
+
+    Null and empty texts stay as they are.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     passages = decontaminate.find_benchmark_passages(_rows(docs), benchmark, id_col="row")
-    return decontaminate.contamination(passages).where("not contaminated").select("row.*")
+    clean = decontaminate.remove_passages(decontaminate.contamination(passages).where("not contaminated"))
+    text = F.when(F.size("spans") > 0, F.col("text")).otherwise(F.col("row.text"))
+    return clean.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a mask in place of every secret."""
-    return secrets.redact(secrets.find_secrets(docs))
+    """All documents, with a mask in place of every secret; null and empty texts stay as they are."""
+    found = _unused(docs, "secrets")
+    return secrets.redact(secrets.find_secrets(docs, out=found), found=found)
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to; a null text becomes an empty one."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     decoded = bpe.encode(docs, ranks, decoded=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
