@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.texts import id_and_text, slices
+from panelcast.session import stable
 
 SIZES = (2, 3, 4)
 #: An n-gram belongs to a language if it makes up this share of the language's n-grams, which bounds the filter, and if
@@ -151,10 +152,11 @@ def learn(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     The driver gets at most `1 / LEAST_SHARE` n-grams for each language and size.
     """
     known = labelled.where(F.col(language_col).isNotNull()).select(F.col(language_col).alias("language"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = known.mapInArrow(_count_grams, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    counts = stable(known.mapInArrow(_count_grams, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")))
     rows = known.groupBy("language").count().orderBy(F.desc("count"), "language").collect()
     languages = [r["language"] for r in rows]
-    share = counts.select("language", "gram", (F.col("n") / F.sum("n").over(Window.partitionBy("language"))).alias("share"))
+    total = counts.groupBy("language").agg(F.sum("n").alias("total"))  # one row for each language
+    share = counts.join(F.broadcast(total), "language").select("language", "gram", (F.col("n") / F.col("total")).alias("share"))
     common = share.where(F.col("share") >= LEAST_SHARE)
     best = F.max("share").over(Window.partitionBy("gram"))
     own = common.withColumn("best", best).where(F.col("share") >= NEAR * F.col("best")).select("language", "gram").toPandas()
