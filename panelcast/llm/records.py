@@ -11,20 +11,23 @@ accepted, so repeated or failed tasks leave nothing that a reader would see.
 from __future__ import annotations
 
 import functools
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelcast.llm.bpe import SPLIT_PATTERN
 from panelcast.llm.texts import id_and_text, pieces, slices
 
-REMEMBERED, LONG, BATCH = 1_000_000, 100, 5_000
+REMEMBERED, LONG, BATCH = 1_000_000, 100, 100
 
 
 def masked_crc(data: bytes) -> bytes:
@@ -56,30 +59,55 @@ class Encoder:
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.line_end = self._ids("\n")
         self.known: dict[str, bytes] = {}
+        pre = json.loads(vocabulary).get("pre_tokenizer") or {}
+        standard = pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
+        self.split = regex.compile(SPLIT_PATTERN) if standard else None
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Words that start with their only space are encoded together, one to a line, and cut at the line ends."""
-        joined = [w for w in words if w[0] == " " and w[1:].isalpha()]
-        found = {w: self._ids(w) for w in set(words).difference(joined)}
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Add new words. Those of several parts, such as a word and its comma, are put together from the parts.
+
+        Parts follow the vocabulary's split pattern. Beyond Cyrillic, libraries may know different letters, so such
+        words are encoded whole.
+        """
+        known, plain, cut = self.known, [], {}
+        for word in words:
+            if word.isalpha() or word[0] == " " and word[1:].isalpha():
+                plain.append(word)
+            elif self.split and len(word) <= LONG and max(word) < "\u0500" and len(parts := self.split.findall(word)) > 1:
+                cut[word] = parts
+            else:
+                known[word] = self._ids(word)
+        if cut:
+            self._learn({p for parts in cut.values() for p in parts if p not in known and p not in words})
+        self._learn_joined(plain)
+        for word, parts in cut.items():
+            known[word] = b"".join([known[p] for p in parts])
+
+    def _learn_joined(self, words: list[str]) -> None:
+        """Words of letters, with or without a space before them, are encoded one to a line and cut at the line ends."""
         size, end = np.dtype(self.kind).itemsize, np.frombuffer(self.line_end, self.kind)[0]
-        for i in range(0, len(joined), BATCH):
-            ids = self._ids("\n".join(part := joined[i : i + BATCH]))
-            ends = (np.flatnonzero(np.frombuffer(ids, self.kind) == end) * size).tolist()
-            found.update((w, ids[a:b]) for w, a, b in zip(part, [0, *(e + size for e in ends)], [*ends, len(ids)], strict=True))
-        return found
+        for i in range(0, len(words), BATCH):
+            ids = self._ids("\n".join(part := words[i : i + BATCH]))
+            at = 0
+            for word, stop in zip(part, [*(np.flatnonzero(np.frombuffer(ids, self.kind) == end) * size).tolist(), len(ids)], strict=True):
+                self.known[word] = ids[at:stop]
+                at = stop + size
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text, without special tokens."""
-        cut = [pieces(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found = self._learn(list(set().union(*cut) - self.known.keys()))
-        self.known.update((k, v) for k, v in found.items() if len(k) <= LONG)
         known = self.known
-        return [b"".join([known[p] if p in known else found[p] for p in parts]) for parts in cut]
+        if len(known) > REMEMBERED:
+            known.clear()
+        cut = [pieces(t) for t in texts]
+        new = {p for parts in cut for p in parts if p not in known}
+        self._learn(new)
+        out = [b"".join([known[p] for p in parts]) for parts in cut]
+        for word in [w for w in new if len(w) > LONG]:
+            del known[word]
+        return out
 
 
 @functools.lru_cache(maxsize=2)
