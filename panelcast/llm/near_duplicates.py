@@ -4,10 +4,10 @@ Every permutation of the shingle hashes gives two values, its minimum and its ma
 the hash evaluations. Bands of values put similar texts into common buckets. Links are confirmed on the full
 shingle sets, and connected texts form a group.
 
-Buckets are worked off by pivots. The first round compares each text with one other, the most central of its
-buckets, which leaves most buckets of near copies as one group. Only members of different groups are compared further, with more pivots in
-each round, until every bucket is one group or all its pairs have been judged. Identical sets count as one text
-from the start.
+Identical sets count as one text from the start. Most texts of a bucket then join one group by comparing each with a
+single other, the most central one. What is left are texts outside their bucket's largest group. They are held
+against all other members, but only pairs whose sets may be similar enough are passed on: the parities of a set's
+hashes in 1,024 cells bound from below how many shingles two sets don't share. The bound rules out no link.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.texts import id_and_text, slices
@@ -27,6 +27,10 @@ from panelcast.llm.texts import id_and_text, slices
 LEAST_EQUAL_BITS = 146
 #: Two permutations give the four values of a band. A pair of similarity 0.8 misses all bands once in 300,000.
 BANDS = 24
+#: How often the texts of a bucket meet only its most central one before the outsiders meet all.
+CENTRAL_ROUNDS = 2
+#: Members of a bucket that one task compares with the outsiders.
+BUCKET_PART = 2_000
 _DRAW = np.random.default_rng(20)
 _FACTOR, _SHIFT = (_DRAW.integers(0, 1 << 63, 2 * BANDS, dtype=np.uint64) for _ in range(2))
 _FACTOR = _FACTOR * np.uint64(2) + np.uint64(1)
@@ -80,6 +84,15 @@ def sketch(signature: np.ndarray) -> np.ndarray:
     return np.packbits(np.stack([mixed & np.uint64(1), mixed >> np.uint64(1)]).astype(bool).ravel()).view(np.int64)
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether each of 1,024 cells holds an odd number of the hashes, as 16 integers.
+
+    Two sets differ in at least as many hashes as their parities differ in cells.
+    """
+    cells = np.bincount(((values * _PLACE[5]) >> np.uint64(54)).astype(np.int64), minlength=1024)
+    return np.packbits(cells.astype(np.uint8) & 1).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -89,13 +102,15 @@ def _signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataF
             signatures = [extremes(s) if len(s) else None for s in sets]
             bands = [None if s is None else band_keys(s) for s in signatures]
             sketches = [None if s is None else sketch(s) for s in signatures]
+            parity = [parities(s) if len(s) else None for s in sets]
+            lists = (pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches, parity))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches))],
-                names=["id", "n_shingles", "digest", "bands", "sketch"],
+                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), *lists],
+                names=["id", "n_shingles", "digest", "bands", "sketch", "parity"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
@@ -124,6 +139,49 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
             return least
 
 
+def _differing(a: str, b: str, n: int) -> Column:
+    """In how many bits two rows of `n` integer columns differ."""
+    return sum((F.bit_count(F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))) for i in range(n)), F.lit(0))
+
+
+def _similar(percent: int) -> Column:
+    """Whether a text and a pivot may be similar enough, by their numbers of shingles and their sketches."""
+    sizes = 100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")
+    return sizes & (_differing("s", "p", 3) <= 192 - LEAST_EQUAL_BITS)
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    left, right = (sets.select(F.col("id").alias(c), F.col("hashes").alias(f"h{c}")) for c in "ab")
+    common = F.size(F.array_intersect("ha", "hb"))
+    alike = 100 * common >= percent * (F.size("ha") + F.size("hb") - common)
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b").checkpoint()
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the texts (doc, group) of linked groups the least of their group names."""
+    if links.isEmpty():
+        return groups
+    ga, gb = (groups.select(F.col("doc").alias(c), F.col("group").alias(f"g{c}")) for c in "ab")
+    least = _least_reachable(links.join(ga, "a").join(gb, "b").select(F.col("ga").alias("a"), F.col("gb").alias("b")))
+    renamed = least.select(F.col("node").alias("group"), "least")
+    return groups.join(renamed, "group", "left").select("doc", F.coalesce("least", "group").alias("group")).checkpoint()
+
+
+def _outsiders(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets that still hold several groups, and those of them outside their bucket's largest group.
+
+    Both carry the bucket's number of members as `size`.
+    """
+    members = members.drop("group", "size").join(groups, "doc")
+    counts = members.groupBy("bucket", "group").agg(F.count("*").alias("n_group"))
+    largest = counts.groupBy("bucket").agg(
+        F.max_by("group", F.struct("n_group", "group")).alias("largest"), F.sum("n_group").alias("size"), F.count("*").alias("n_groups")
+    )
+    left = members.join(largest.where("n_groups > 1"), "bucket").drop("n_groups").checkpoint()
+    return left.drop("largest"), left.where("group <> largest").drop("largest")
+
+
 def near_duplicate_groups(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -138,52 +196,44 @@ def near_duplicate_groups(
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     signed = _signatures(docs, size, id_col, text_col).checkpoint()
     classes = signed.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("doc"), F.min_by(F.struct("bands", "sketch", "n_shingles"), "id").alias("own")
+        F.min("id").alias("doc"), F.min_by(F.struct("bands", "sketch", "parity", "n_shingles"), "id").alias("own")
     )
     buckets = classes.select("doc", F.col("own.n_shingles").alias("n"), *[F.col("own.sketch")[i].alias(f"s{i}") for i in range(3)], F.explode("own.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("x"), F.max("doc").alias("y")).where("x < y")
-    # Pivots are the texts with most company: the original of many copies rather than one of the copies.
-    open_ = buckets.join(shared.select("bucket"), "bucket").withColumn("group", F.col("doc")).checkpoint()
-    company = open_.groupBy("bucket").agg(F.count("*").alias("members"))
-    weight = open_.join(company, "bucket").groupBy("doc").agg(F.sum("members").alias("weight"))
-    open_ = open_.join(weight, "doc").checkpoint()
-    wanted = open_.select(F.col("doc").alias(id_col)).distinct()
+    # The most central text is that with most company: the original of many copies rather than one of the copies.
+    members = buckets.join(shared.select("bucket"), "bucket").checkpoint()
+    company = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    weight = members.join(company, "bucket").groupBy("doc").agg(F.sum("members").alias("weight"))
+    members = members.join(weight, "doc").checkpoint()
+    wanted = members.select(F.col("doc").alias(id_col)).distinct()
     sets = _sets(docs.join(wanted, id_col, "left_semi"), size, id_col, text_col).checkpoint()
-
-    groups = open_.select("doc", "group").distinct()
-    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"p{i}"))) for i in range(3)), F.lit(0))
-    pivots = 0
-    while not open_.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc"))
-        pivot = open_.withColumn("rank", rank).where(F.col("rank") <= max(1, pivots)).select(
-            "bucket", F.col("doc").alias("pivot"), F.col("group").alias("pivot_group"),
-            F.col("weight").alias("pivot_weight"), F.col("n").alias("pivot_n"), *[F.col(f"s{i}").alias(f"p{i}") for i in range(3)],
+    groups = members.select("doc", F.col("doc").alias("group")).distinct()
+
+    outside = members = members.join(groups, "doc")
+    for _ in range(CENTRAL_ROUNDS):
+        own = F.struct("doc", "group", "weight", "n", *[f"s{i}" for i in range(3)])
+        central = outside.groupBy("bucket").agg(F.max_by(own, F.struct("weight", "doc")).alias("p")).select(
+            "bucket", F.col("p.doc").alias("pivot"), F.col("p.group").alias("pivot_group"), F.col("p.weight").alias("pivot_weight"),
+            F.col("p.n").alias("pivot_n"), *[F.col(f"p.s{i}").alias(f"p{i}") for i in range(3)],
+        )
+        met = members.join(central, "bucket").where((F.col("group") != F.col("pivot_group")) & _similar(percent))
+        pairs = met.groupBy(F.col("doc").alias("b")).agg(F.max_by("pivot", F.struct("pivot_weight", "pivot")).alias("a"))
+        groups = _merge(groups, _links(pairs, sets, percent))
+        members, outside = _outsiders(members, groups)
+
+    if not outside.isEmpty():
+        # A crowded bucket is dealt out in parts, and each of its outsiders goes to all of them.
+        parts = F.floor(F.col("size") / BUCKET_PART)
+        cells = classes.select("doc", *[F.col("own.parity")[i].alias(f"c{i}") for i in range(16)])
+        outside = outside.join(cells, "doc").select(
+            "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"), F.col("doc").alias("pivot"), F.col("group").alias("pivot_group"),
+            F.col("n").alias("pivot_n"), *[F.col(f"s{i}").alias(f"p{i}") for i in range(3)], *[F.col(f"c{i}").alias(f"d{i}") for i in range(16)],
         )
-        alike = (differing <= 192 - LEAST_EQUAL_BITS) & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
-        met = open_.join(pivot, "bucket").where((F.col("group") != F.col("pivot_group")) & alike)
-        if pivots:
-            pairs = met.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
-        else:
-            # At first each text meets only the pivot with most company, which joins most copies to their original.
-            pairs = met.groupBy(F.col("doc").alias("b")).agg(F.max_by("pivot", F.struct("pivot_weight", "pivot")).alias("a"))
-        left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha"))
-        right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
-        common = F.size(F.array_intersect("ha", "hb"))
-        links = pairs.join(left, "a").join(right, "b").where(
-            100 * common >= percent * (F.size("ha") + F.size("hb") - common)
-        ).select("a", "b").checkpoint()
-        if not links.isEmpty():
-            ga, gb = (groups.select(F.col("doc").alias(c), F.col("group").alias(f"g{c}")) for c in "ab")
-            least = _least_reachable(links.join(ga, "a").join(gb, "b").select(F.col("ga").alias("a"), F.col("gb").alias("b")))
-            renamed = least.select(F.col("node").alias("group"), "least")
-            groups = groups.join(renamed, "group", "left").select("doc", F.coalesce("least", "group").alias("group")).checkpoint()
-        # Pivots that met every member of their bucket are done; what is left needs two groups to go on.
-        rest = open_.drop("group").join(groups, "doc")
-        if pivots:
-            rest = rest.join(pivot.select("bucket", F.col("pivot").alias("doc")), ["bucket", "doc"], "left_anti")
-        mixed = rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-        open_ = rest.join(mixed.select("bucket"), "bucket").checkpoint()
-        pivots = max(1, 8 * pivots)
-
-    members = signed.join(classes.select("digest", "doc"), "digest", "left").join(groups, "doc", "left")
-    return members.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "doc", "id").alias("component_id"))
+        members = members.join(cells, "doc").withColumn("part", F.pmod(F.xxhash64("doc"), parts + 1))
+        fits = (100 + percent) * _differing("c", "d", 16) <= (100 - percent) * (F.col("n") + F.col("pivot_n"))
+        met = members.join(outside, ["bucket", "part"]).where((F.col("group") != F.col("pivot_group")) & _similar(percent) & fits)
+        pairs = met.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
+        groups = _merge(groups, _links(pairs, sets, percent))
+
+    found = signed.join(classes.select("digest", "doc"), "digest", "left").join(groups, "doc", "left")
+    return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "doc", "id").alias("component_id"))
