@@ -186,6 +186,33 @@ def test_first_cut_is_the_best_of_all():
     assert math.isclose(error(feature[0], threshold[0]), least, rel_tol=1e-9)
 
 
+def test_trees_grown_together_are_whole_trees():
+    """Each tree fits its own sample of a noiseless target, and one task or several for a forest give the same trees."""
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 9, (300, 12)).astype(float)
+    y = 20 * (x[:, 0] > 4) + 5.0 * (x[:, 1] > 2)
+    for tried in ("all", "2"):  # most features of a node, or few
+        params = forest.ForestParams(max_depth=20, max_features=tried)
+        feature, threshold, child, value, _ = series_forest.grow_tree(*series_forest.binned(x, 32), y, params, False, rng, 5)
+        for at in range(5):
+            reached = np.full(300, at)
+            while (inner := feature[reached] >= 0).any():
+                right = x[np.arange(300), feature[reached]] > threshold[reached]
+                reached = np.where(inner, child[reached] + right, reached)
+            assert (value[reached] == y).mean() > (0.99 if tried == "all" else 0.8)
+    params = forest.ForestParams(num_trees=250, max_depth=3)
+    whole, *parts = (series_forest._grow_blocks({}, params, share, n, False, x, y) for share, n in ((0, 1), (0, 2), (1, 2)))
+    assert whole["roots"].map(len).tolist() == [100, 100, 50]
+    pd.testing.assert_frame_equal(pd.concat(parts).sort_values("block", ignore_index=True), whole)
+
+
+def test_many_series_are_not_copied_for_each_block(spark):
+    """With enough series to keep all cores busy, one task grows a whole forest and each row is sent once."""
+    series = spark.range(64)
+    assert series_forest._tasks_each(series, 840) == 1
+    assert series_forest._tasks_each(series.limit(1), 840) == 9
+
+
 def test_folds_are_predicted_without_their_own_rows(spark):
     """The target is 100 in fold 2 only, so a forest that misses fold 2 never predicts more than the other folds hold."""
     rows = [(i, i % 3, float(i % 7), float(i % 5), 100.0 if i % 3 == 2 else float(i % 7)) for i in range(210)]
