@@ -213,6 +213,21 @@ def test_many_series_are_not_copied_for_each_block(spark):
     assert series_forest._tasks_each(series.limit(1), 840) == 9
 
 
+def test_forests_on_earlier_rows_share_one_copy(spark):
+    """A forest for each year sees only earlier rows, with its own values in the gaps, and rows are not joined to the years."""
+    rows = [("a", year, week, None if week % 2 else 1.0, float(year)) for year in (1, 2, 3) for week in range(20)]
+    train = spark.createDataFrame(rows, "city string, year int, weekofyear int, x double, target double")
+    params = forest.ForestParams(num_trees=150, max_depth=1).to_json()
+    wanted = spark.createDataFrame([("a", y, params, [5.0]) for y in (1, 2, 3)], "city string, target_year int, params string, fill array<double>")
+    fitted = series_forest.fit_by_settings(train, wanted, ["x"], "target", before=("year", "target_year"))
+    models = fitted.toPandas()
+    assert sorted(zip(models.target_year, models.block)) == [(2, 0), (2, 1), (3, 0), (3, 1)]
+    assert all(set(v) == {1.0} for v in models[models.target_year == 2].value)
+    cuts = np.concatenate([np.asarray(t)[np.asarray(f) >= 0] for t, f in zip(models.threshold, models.feature)])
+    assert len(cuts) and (cuts == 3).all()  # between the readings and the filled gaps
+    assert "Join" not in fitted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_folds_are_predicted_without_their_own_rows(spark):
     """The target is 100 in fold 2 only, so a forest that misses fold 2 never predicts more than the other folds hold."""
     rows = [(i, i % 3, float(i % 7), float(i % 5), 100.0 if i % 3 == 2 else float(i % 7)) for i in range(210)]
