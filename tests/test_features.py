@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -127,3 +128,16 @@ def test_sparse_indicators_have_one_place_for_each_city(spark):
     assert {r["n"]: r["indicators"].toArray().tolist() for r in encoded.collect()} == {
         1: [0, 0, 1], 2: [1, 0, 0], 3: [0, 0, 0], 4: [0, 0, 0], 5: [0, 1, 0]
     }
+
+
+def test_one_hot_looks_each_value_up_once(spark, capsys):
+    rows = [(1, "b"), (2, "it's"), (3, None), (4, "new"), (5, "a`c"), (6, "b")]
+    table = spark.createDataFrame(rows, "n int, city string")
+    encoded = feat.one_hot(table, ["a`c", "b", "it's", "x.y"])
+    assert encoded.columns == ["n", "city", "a`c", "b", "it's", "x.y"]
+    assert sorted(map(tuple, encoded.collect())) == [
+        (1, "b", 0, 1, 0, 0), (2, "it's", 0, 0, 1, 0), (3, None, 0, 0, 0, 0), (4, "new", 0, 0, 0, 0), (5, "a`c", 1, 0, 0, 0), (6, "b", 0, 1, 0, 0)
+    ]
+    encoded.explain()
+    # With thousands of columns, comparing the text anew for each of them takes most of the time.
+    assert not re.search(r"city#\d+ <=> ", capsys.readouterr().out)
