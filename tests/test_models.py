@@ -256,3 +256,34 @@ def test_both_ways_to_compare_forests_agree(spark):
     a, b = grouped.first(), distributed.first()
     assert abs(a["cv_mean"] - b["cv_mean"]) < 0.15 * b["cv_mean"] and a["train_mae"] < a["cv_mean"]
     assert [forests.top_features(s).first()["feature"] for s in (first, second)] == [POOLED_PREDICTORS[2]] * 2
+
+
+def test_large_samples_are_split_to_the_end():
+    """Beyond the rows that trees grow together on, nodes of a few rows are split apart from the others, just as deep."""
+    rng = np.random.default_rng(6)
+    n = series_forest.GROWN_ROWS + 2000
+    x, y = rng.random((n, 5)), rng.integers(0, 500, n).astype(float)
+    params = forest.ForestParams(max_depth=40)
+    code, edges = series_forest.binned(x, 32)
+    feature, threshold, child, value, gain = series_forest.grow_tree(code, edges, y, params, False, np.random.default_rng(1))
+    drawn = np.random.default_rng(1).integers(0, n, n)
+    at = np.zeros(n, int)
+    while (inner := feature[at] >= 0).any():
+        at = np.where(inner, child[at] + (x[np.arange(n), feature[at]] > threshold[at]), at)
+    leaves = pd.DataFrame({"leaf": at[drawn], "y": y[drawn], "code": [c.tobytes() for c in code.T[drawn]]}).groupby("leaf")
+    assert ((leaves.y.nunique() == 1) | (leaves.code.nunique() == 1)).all()
+    assert np.allclose(leaves.y.mean(), value[leaves.y.mean().index])
+    removed = ((y[drawn] - y[drawn].mean()) ** 2).sum() - ((y[drawn] - value[at[drawn]]) ** 2).sum()
+    assert math.isclose(gain.sum(), removed, rel_tol=1e-3)
+
+
+@pytest.mark.parametrize("n", [600, series_forest.GROWN_ROWS + 2000])
+def test_groups_are_set_apart_as_by_indicators(n):
+    """Only the group tells the target, and a group that training never saw goes where no indicator is set."""
+    rng = np.random.default_rng(7)
+    group = rng.integers(0, 40, n) * 1000.0
+    x, y = np.c_[rng.random((n, 2)), group], np.where(group == 7000, 90.0, np.where(group == 21000, 50.0, 1.0))
+    params = forest.ForestParams(num_trees=10, max_depth=2, grouped=True)
+    model, _ = series_forest._grow_forest(x, y, params, False, np.random.default_rng(1), 10)
+    assert np.allclose(series_forest._leaf_values(x, model), 10 * y)
+    assert np.allclose(series_forest._leaf_values(np.array([[0.5, 0.5, 123.0]]), model), 10)
