@@ -287,3 +287,25 @@ def test_groups_are_set_apart_as_by_indicators(n):
     model, _ = series_forest._grow_forest(x, y, params, False, np.random.default_rng(1), 10)
     assert np.allclose(series_forest._leaf_values(x, model), 10 * y)
     assert np.allclose(series_forest._leaf_values(np.array([[0.5, 0.5, 123.0]]), model), 10)
+
+
+def test_large_tables_grow_in_parts(spark):
+    """Parts are bounded, every row is forecast, and the forest is as good as one on the whole table."""
+    from panelcast.operators import first_splits
+    from panelcast.operators.models import ForestRegression
+
+    rng = np.random.default_rng(5)
+    rows = [(i, f"c{i % 5}", *map(float, x), float(8 * x[0] + x[1] + 20 * (i % 5 == 3))) for i, x in enumerate(rng.random((900, 2)))]
+    table = spark.createDataFrame(rows, "t int, city string, a double, b double, target double").cache()
+    params = forest.ForestParams(num_trees=20, max_depth=30)
+    error = F.avg(F.abs(F.col("target") - F.col("prediction")))
+    errors = []
+    for most in (900, 200):
+        model = ForestRegression(["a", "b"], "target", params, ["t"], group="city", task_rows=most).fit(table)
+        scored = model.transform(table)
+        assert scored.count() == 900
+        errors.append(scored.agg(error).first()[0])
+        part = first_splits.parts([model.first], F.array("a", "b"))[0]
+        sizes = [r["count"] for r in table.groupBy(part.alias("part")).count().collect()]
+        assert max(sizes) <= most and (len(sizes) > 1) == (most < 900)
+    assert max(errors) < 0.5
