@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import tempfile
 import zlib
 
 import numpy as np
@@ -90,6 +91,19 @@ def test_common_phrase_in_ever_new_surroundings_is_not_judged_in_one_task(spark,
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
 
 
+def test_repeats_are_found_without_stored_copies_of_the_texts(spark, docs):
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-tests-"))
+    folder = spark._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    assert repeats.remove_repeats(docs).count() == len(TEXTS)
+    assert os.listdir(folder) == []
+
+
+def test_rows_with_one_identifier_lose_only_their_own_repeats(spark):
+    rows = [(1, PROSE), (2, "Nothing in here repeats, although the next row has the same number. " + "x" * 9), (2, "So " + PROSE), (None, PROSE), (2, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in found) == sorted([PROSE, rows[1][1], "So ", PROSE, ""])
+
+
 def test_near_duplicates_join_copies_only(spark):
     words = [f"w{i}" for i in range(60)]
     edited = [*words[:30], "other", *words[31:]]
